@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulselake.functions import one_per_id, order_key, utc_floor
+from pulselake.functions import arrival_time, one_per_id, order_key, utc_date, utc_floor, utc_hour_of_day
 
 HEART_RATE = "heart_rate"
 BLOOD_OXYGEN = "blood_oxygen"
@@ -218,3 +218,145 @@ SELECT patient_id, CAST(rank AS INTEGER) AS rank, _id, "timestamp", data_type, r
   WHERE patient_id IS NOT NULL AND data_type IN ('heart_rate', 'blood_oxygen')
 ) WHERE rank <= 100
 """
+
+
+def hourly_reading_rollup(readings: DataFrame, unique: bool = False) -> DataFrame:
+    """Per patient, exact data type and UTC hour: documents, non-null values, mean, min and max."""
+    docs = readings.where(F.col("patient_id").isNotNull() & F.col("data_type").isNotNull())
+    docs = one_per_id(docs.select("_id", "timestamp", "patient_id", "data_type", "reading_value"), unique)
+    return (docs.groupBy("patient_id", "data_type", utc_floor("timestamp", "hour").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("doc_count"), F.count("reading_value").alias("value_count"),
+                 F.avg("reading_value").alias("avg_value"), F.min("reading_value").alias("min_value"),
+                 F.max("reading_value").alias("max_value")))
+
+
+HOURLY_READING_ROLLUP_SQL = f"""
+SELECT patient_id, data_type, timezone('UTC', date_trunc('hour', timezone('UTC', "timestamp"))) AS hour,
+       COUNT(*) AS doc_count, COUNT(reading_value) AS value_count, AVG(reading_value) AS avg_value,
+       MIN(reading_value) AS min_value, MAX(reading_value) AS max_value
+FROM {_DOCS_SENSOR} d
+WHERE patient_id IS NOT NULL AND data_type IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+
+def device_uptime_daily(status: DataFrame, unique: bool = False) -> DataFrame:
+    """Per device and UTC date: documents, documents with a status, and the share exactly ``online``."""
+    docs = status.where(F.col("device_id").isNotNull())
+    docs = one_per_id(docs.select("_id", "timestamp", "device_id", "network_status"), unique)
+    online = F.count(F.when(F.col("network_status") == F.lit("online"), 1))
+    return (docs.groupBy("device_id", utc_date("timestamp").alias("status_date"))
+            .agg(F.count(F.lit(1)).alias("doc_count"), F.count("network_status").alias("status_count"),
+                 F.try_divide(online, F.count("network_status").cast("double")).alias("online_share")))
+
+
+DEVICE_UPTIME_DAILY_SQL = f"""
+SELECT device_id, CAST(timezone('UTC', "timestamp") AS DATE) AS status_date, COUNT(*) AS doc_count,
+       COUNT(network_status) AS status_count,
+       CASE WHEN COUNT(network_status) = 0 THEN NULL
+            ELSE COUNT(*) FILTER (WHERE network_status = 'online') / COUNT(network_status) END AS online_share
+FROM {_DOCS_STATUS} d
+WHERE device_id IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def heart_rate_documents(readings: DataFrame, unique: bool = False) -> DataFrame:
+    """Heart-rate documents with a patient and a value, one per ``_id``."""
+    hr = readings.where(F.col("patient_id").isNotNull() & (F.col("data_type") == F.lit(HEART_RATE))
+                        & F.col("reading_value").isNotNull())
+    return one_per_id(hr.select("_id", "patient_id", "timestamp", "reading_value"), unique)
+
+
+def heart_rate_anomaly_scores(readings: DataFrame, unique: bool = False, z_limit: float = 3.0) -> DataFrame:
+    """Heart-rate readings more than ``z_limit`` population standard deviations from the patient's mean.
+
+    Per-patient mean and deviation are a partial aggregate joined back on
+    patient_id (one row per patient), not a window: a window would pull all of
+    a hot patient's readings into one task.
+    """
+    docs = heart_rate_documents(readings, unique)
+    stats = docs.groupBy("patient_id").agg(F.avg("reading_value").alias("_mean"),
+                                           F.stddev_pop("reading_value").alias("_sd"))
+    z = (F.col("reading_value") - F.col("_mean")) / F.col("_sd")
+    return (docs.join(stats.where(F.col("_sd") > 0), "patient_id")
+            .withColumn("z_score", z)
+            .where(F.abs(F.col("z_score")) > F.lit(z_limit))
+            .select("_id", "patient_id", "timestamp", "reading_value", "z_score"))
+
+
+HEART_RATE_ANOMALY_SCORES_SQL = f"""
+WITH d AS (SELECT * FROM {_DOCS_SENSOR} x
+           WHERE patient_id IS NOT NULL AND data_type = 'heart_rate' AND reading_value IS NOT NULL),
+s AS (SELECT patient_id, AVG(reading_value) AS m, STDDEV_POP(reading_value) AS sd FROM d GROUP BY 1)
+SELECT d._id, d.patient_id, d."timestamp", d.reading_value, (d.reading_value - s.m) / s.sd AS z_score
+FROM d JOIN s USING (patient_id)
+WHERE s.sd > 0 AND ABS((d.reading_value - s.m) / s.sd) > 3
+"""
+
+
+def heart_rate_hour_heatmap(readings: DataFrame, unique: bool = False) -> DataFrame:
+    """Heatmap matrix: one row per patient, columns h00..h23 with the mean heart rate in that UTC hour.
+
+    The 24 hour columns are listed up front, so the pivot needs no extra job
+    to discover them.
+    """
+    docs = heart_rate_documents(readings, unique).withColumn("_h", utc_hour_of_day("timestamp"))
+    wide = docs.groupBy("patient_id").pivot("_h", list(range(24))).agg(F.avg("reading_value"))
+    return wide.select("patient_id", *[F.col(str(h)).alias(f"h{h:02d}") for h in range(24)])
+
+
+HEART_RATE_HOUR_HEATMAP_SQL = f"""
+SELECT patient_id,
+""" + ",\n".join(
+    f"  AVG(reading_value) FILTER (WHERE hour(timezone('UTC', \"timestamp\")) = {h}) AS h{h:02d}"
+    for h in range(24)) + f"""
+FROM {_DOCS_SENSOR} d
+WHERE patient_id IS NOT NULL AND data_type = 'heart_rate' AND reading_value IS NOT NULL
+GROUP BY patient_id
+"""
+
+
+def patient_daily_sensor_pivot(readings: DataFrame, unique: bool = False) -> DataFrame:
+    """Per patient and UTC date: mean heart rate, blood oxygen and temperature side by side."""
+    types = [HEART_RATE, BLOOD_OXYGEN, TEMPERATURE]
+    docs = readings.where(F.col("patient_id").isNotNull() & F.col("reading_value").isNotNull()
+                          & F.col("data_type").isin(*types))
+    docs = one_per_id(docs.select("_id", "timestamp", "patient_id", "data_type", "reading_value"), unique)
+    return (docs.groupBy("patient_id", utc_date("timestamp").alias("reading_date"))
+            .pivot("data_type", types).agg(F.avg("reading_value")))
+
+
+PATIENT_DAILY_SENSOR_PIVOT_SQL = f"""
+SELECT patient_id, CAST(timezone('UTC', "timestamp") AS DATE) AS reading_date,
+       AVG(reading_value) FILTER (WHERE data_type = 'heart_rate') AS heart_rate,
+       AVG(reading_value) FILTER (WHERE data_type = 'blood_oxygen') AS blood_oxygen,
+       AVG(reading_value) FILTER (WHERE data_type = 'temperature') AS temperature
+FROM {_DOCS_SENSOR} d
+WHERE patient_id IS NOT NULL AND reading_value IS NOT NULL
+  AND data_type IN ('heart_rate', 'blood_oxygen', 'temperature')
+GROUP BY 1, 2
+"""
+
+
+def arrival_delay_stats(readings: DataFrame, unique: bool = False, late_seconds: int = 3600) -> DataFrame:
+    """Per UTC hour of arrival (from the ``_id``): documents, mean and max delay, and late documents."""
+    docs = one_per_id(readings.select("_id", "timestamp"), unique)
+    arrived = arrival_time("_id")
+    delay = (F.unix_micros(arrived) - F.unix_micros("timestamp")) / 1_000_000.0
+    docs = docs.withColumn("_arrived", arrived).withColumn("_delay", delay)
+    return (docs.groupBy(utc_floor("_arrived", "hour").alias("arrival_hour"))
+            .agg(F.count(F.lit(1)).alias("doc_count"), F.avg("_delay").alias("avg_delay_s"),
+                 F.max("_delay").alias("max_delay_s"),
+                 F.count(F.when(F.col("_delay") > F.lit(late_seconds), 1)).alias("late_count")))
+
+
+ARRIVAL_DELAY_STATS_SQL = f"""
+WITH d AS (
+  SELECT to_timestamp(CAST(('0x' || substr(_id, 1, 8)) AS BIGINT)) AS arrived,
+         (CAST(('0x' || substr(_id, 1, 8)) AS BIGINT) * 1000000 - epoch_us("timestamp")) / 1e6 AS delay
+  FROM (SELECT DISTINCT _id, "timestamp" FROM sensor_readings_ts) x)
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', arrived))) AS arrival_hour, COUNT(*) AS doc_count,
+       AVG(delay) AS avg_delay_s, MAX(delay) AS max_delay_s, COUNT(*) FILTER (WHERE delay > 3600) AS late_count
+FROM d GROUP BY 1
+"""

@@ -38,3 +38,27 @@ def latest_readings(spark: SparkSession, location: str, **params) -> DataFrame:
 
 def latest_readings_per_patient(spark: SparkSession, location: str, **params) -> DataFrame:
     return ops.latest_readings_per_patient(tables(spark, location).sensor_readings_ts, **params)
+
+
+def hourly_reading_rollup(spark: SparkSession, location: str, **params) -> DataFrame:
+    return ops.hourly_reading_rollup(tables(spark, location).sensor_readings_ts, **params)
+
+
+def device_uptime_daily(spark: SparkSession, location: str, **params) -> DataFrame:
+    return ops.device_uptime_daily(tables(spark, location).device_status_ts, **params)
+
+
+def heart_rate_anomaly_scores(spark: SparkSession, location: str, **params) -> DataFrame:
+    return ops.heart_rate_anomaly_scores(tables(spark, location).sensor_readings_ts, **params)
+
+
+def heart_rate_hour_heatmap(spark: SparkSession, location: str, **params) -> DataFrame:
+    return ops.heart_rate_hour_heatmap(tables(spark, location).sensor_readings_ts, **params)
+
+
+def patient_daily_sensor_pivot(spark: SparkSession, location: str, **params) -> DataFrame:
+    return ops.patient_daily_sensor_pivot(tables(spark, location).sensor_readings_ts, **params)
+
+
+def arrival_delay_stats(spark: SparkSession, location: str, **params) -> DataFrame:
+    return ops.arrival_delay_stats(tables(spark, location).sensor_readings_ts, **params)

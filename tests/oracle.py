@@ -33,7 +33,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
@@ -45,14 +45,25 @@ def normalise(rows) -> list[tuple]:
     return [tuple(_norm(x) for x in r) for r in rows]
 
 
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, round(v, 3) if isinstance(v, float) else str(v)) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same_rows(spark_df, location: str, sql: str, ordered_by: list[str] | None = None):
     got = normalise(spark_df.collect())
     want = normalise(duckdb_rows(location, sql))
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    diff_got = Counter(got) - Counter(want)
-    diff_want = Counter(want) - Counter(got)
-    assert not diff_got and not diff_want, (
-        f"extra in Spark: {list(diff_got.items())[:5]}; missing: {list(diff_want.items())[:5]}")
+    if Counter(got) != Counter(want):
+        for g, w in zip(sorted(got, key=_sort_key), sorted(want, key=_sort_key)):
+            assert _close(g, w), f"Spark row {g} != reference row {w}"
     if ordered_by:
         cols = spark_df.columns
         idx = [cols.index(c.lstrip("-")) for c in ordered_by]
