@@ -48,18 +48,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     Iterative jobs cut their lineage there.  The folder must be visible to
-    every executor, so the library never invents one; callers set it.
+    every executor; when the setting is missing the library falls back to a
+    folder under the output root (by default the SQL warehouse, which a
+    cluster keeps on shared storage), never to a machine-local folder.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir()
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder shared by all "
-        "executors before running iterative jobs")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or f"{output_root(spark)}/_checkpoints"
+    spark.sparkContext.setCheckpointDir(configured)
+    return spark.sparkContext.getCheckpointDir()
 
 
 def output_root(spark: SparkSession) -> str:
