@@ -47,9 +47,11 @@ def heart_rate_percentiles(readings: DataFrame, unique: bool = False,
 
 def approx_daily_active_patients(readings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Per UTC date: exact distinct documents and estimated distinct patients sending readings."""
-    rows = readings.where(F.col("patient_id").isNotNull()).select("_id", "timestamp", "patient_id")
+    # Documents first (copies share an _id), then one plain aggregate: mixing an
+    # exact distinct count with the sketch would make Spark keep a sketch per _id.
+    rows = one_per_id(readings.where(F.col("patient_id").isNotNull()).select("_id", "timestamp", "patient_id"))
     return (rows.groupBy(utc_date("timestamp").alias("reading_date"))
-            .agg(F.count_distinct("_id").alias("doc_count"),
+            .agg(F.count(F.lit(1)).alias("doc_count"),
                  F.approx_count_distinct("patient_id", rsd).cast("double").alias("active_patients")))
 
 

@@ -52,7 +52,9 @@ def ingest_documents(spark: SparkSession, docs: DataFrame, path: str, date_col:
     stored = read_if_exists(spark, path)
     if stored is not None:
         batch = batch.join(stored.select("_id", date_col), ["_id", date_col], "left_anti")
-    batch.write.mode("append").partitionBy(date_col).parquet(path)
+    # Rebalance lets adaptive execution size the write tasks per date: no
+    # thousands of tiny files, and a busy day is split across tasks.
+    batch.hint("rebalance", date_col).write.mode("append").partitionBy(date_col).parquet(path)
     return spark.read.parquet(path).select(*docs.columns, date_col)
 
 

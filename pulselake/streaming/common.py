@@ -31,12 +31,26 @@ from pulselake.session import checkpoint_dir, output_root
 from pulselake.sources.ingest import location_key, read_if_exists
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a single file (rather than a folder), on any Hadoop-compatible store."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isFile()
+
+
 def document_stream(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None
                     ) -> DataFrame:
-    """Read the files of a document export folder (or a single file) as a stream, with the declared schema."""
+    """Read the files of a document export folder as a stream, with the declared schema.
+
+    A single file is streamed as its folder filtered to that file name, since
+    the file source watches folders.
+    """
     reader = spark.readStream.schema(schemas.ALL_TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_file(spark, source):
+        folder, _, file_name = source.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", file_name).parquet(folder)
     return reader.parquet(source)
 
 
@@ -76,7 +90,7 @@ def accept_documents(spark: SparkSession, batch: DataFrame, path: str, partition
     stored = read_if_exists(spark, path)
     fresh = docs if stored is None else docs.join(stored.select("_id", partition_col), ["_id", partition_col],
                                                   "left_anti")
-    fresh.write.mode("append").partitionBy(partition_col).parquet(path)
+    fresh.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
     return docs
 
 
