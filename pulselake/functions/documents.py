@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame
 
 
 def one_per_id(df: DataFrame, unique: bool = False) -> DataFrame:
-    """One row per ``_id``.  Copies are identical, so which one is kept does not matter."""
+    """One row per ``_id``.
+
+    Copies of a document are identical rows, so removing equal rows keeps one
+    per ``_id``.  ``distinct`` plans as a hash aggregate on the row itself;
+    ``dropDuplicates(["_id"])`` would need a sort-based ``first()`` per text
+    column.  ``df`` must hold ``_id`` and only columns of the document.
+    """
     if unique:
         return df
-    return df.dropDuplicates(["_id"])
+    return df.distinct()
