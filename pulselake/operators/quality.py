@@ -1,10 +1,10 @@
 """Data-quality checks: validation with quarantine reasons, duplicate collapse, referential integrity.
 
 Validation returns one row per failing (key, reason); a row may fail several
-checks.  The reasons are built as an array of conditional literals and
-exploded, all inside generated code, so a check costs one pass however many
-reasons there are.  ``split_valid`` pairs a table with its failures to give
-the clean and quarantined parts that ``plans.quality`` stores.
+checks.  The reasons are built as an array of conditional literals, all
+inside generated code, so a check costs one pass however many reasons there
+are.  ``plans.quality`` stores each checked table once, partitioned by outcome
+(clean or quarantine), and derives the failure rows from the quarantine part.
 """
 
 from __future__ import annotations
@@ -40,16 +40,15 @@ def _outside(c: str, low, high) -> Column:
     return F.col(c).isNotNull() & ~F.col(c).between(low, high)
 
 
-def sensor_reading_failures(readings: DataFrame, unique: bool = False) -> DataFrame:
-    """One row per failing (_id, reason) of the sensor documents; columns _id, reason, timestamp."""
-    docs = one_per_id(readings, unique)
+def sensor_reading_reasons() -> Column:
+    """Array of the checks a sensor document fails (empty when it passes), as one expression."""
     dtype, unit, value = F.col("data_type"), F.col("unit"), F.col("reading_value")
     known = dtype.isin(*SENSOR_TYPES)
     expected_unit = F.create_map(*[x for t, (u, _, _) in SENSOR_TYPES.items() for x in (F.lit(t), F.lit(u))])[dtype]
     low = F.create_map(*[x for t, (_, lo, _) in SENSOR_TYPES.items() for x in (F.lit(t), F.lit(lo))])[dtype]
     high = F.create_map(*[x for t, (_, _, hi) in SENSOR_TYPES.items() for x in (F.lit(t), F.lit(hi))])[dtype]
     one_day_after_arrival = F.timestamp_seconds(F.unix_seconds(arrival_time("_id")) + 86400)
-    checks = [
+    return _reasons([
         ("missing_field", F.col("patient_id").isNull() | F.col("sensor_id").isNull() | dtype.isNull()
          | value.isNull()),
         ("unknown_type", dtype.isNotNull() & ~known),
@@ -57,8 +56,13 @@ def sensor_reading_failures(readings: DataFrame, unique: bool = False) -> DataFr
         ("value_range", known & value.isNotNull() & ((value < low) | (value > high))),
         ("time_range", (F.col("timestamp") < F.lit(EARLIEST_VALID_TIME))
          | (F.col("timestamp") > one_day_after_arrival)),
-    ]
-    return (docs.select("_id", "timestamp", F.explode(_reasons(checks)).alias("reason"))
+    ])
+
+
+def sensor_reading_failures(readings: DataFrame, unique: bool = False) -> DataFrame:
+    """One row per failing (_id, reason) of the sensor documents; columns _id, reason, timestamp."""
+    docs = one_per_id(readings, unique)
+    return (docs.select("_id", "timestamp", F.explode(sensor_reading_reasons()).alias("reason"))
             .select("_id", "reason", "timestamp"))
 
 
@@ -85,21 +89,22 @@ UNION ALL SELECT _id, 'time_range', "timestamp" FROM c WHERE time_range
 """
 
 
-def health_record_failures(records: DataFrame, users: DataFrame, devices: DataFrame,
-                           now: datetime | str | None = None) -> DataFrame:
-    """One row per failing (record_id, reason); columns record_id, reason, record_time.
+def health_record_checked(records: DataFrame, users: DataFrame, devices: DataFrame,
+                          now: datetime | str | None = None) -> DataFrame:
+    """Every health record with a ``reasons`` array of the checks it fails (empty when it passes).
 
     Reference checks join the records with the distinct user and device keys
     (left joins that only add a flag), so duplicate keys in the clinical tables
     cannot multiply records.
     """
-    user_keys = users.select("user_id").where(F.col("user_id").isNotNull()).distinct().withColumn("_user_ok", F.lit(True))
+    user_keys = (users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+                 .withColumn("_user_ok", F.lit(True)))
     device_keys = (devices.select("device_id").where(F.col("device_id").isNotNull()).distinct()
                    .withColumn("_device_ok", F.lit(True)))
     flagged = records.join(user_keys, "user_id", "left").join(device_keys, "device_id", "left")
     vitals = ["heart_rate", "systolic_bp", "diastolic_bp", "temperature"]
     sys_bp, dia_bp = F.col("systolic_bp"), F.col("diastolic_bp")
-    checks = [
+    reasons = _reasons([
         ("unknown_user", F.col("_user_ok").isNull()),
         ("unknown_device", F.col("_device_ok").isNull()),
         ("no_vitals", F.col(vitals[0]).isNull() & F.col(vitals[1]).isNull() & F.col(vitals[2]).isNull()
@@ -110,8 +115,15 @@ def health_record_failures(records: DataFrame, users: DataFrame, devices: DataFr
         ("temperature_range", _outside("temperature", *TEMPERATURE_RANGE)),
         ("time_range", (F.col("record_time") < F.lit(EARLIEST_VALID_TIME))
          | (F.col("record_time") > F.lit(as_utc(now)))),
-    ]
-    return (flagged.select("record_id", "record_time", F.explode(_reasons(checks)).alias("reason"))
+    ])
+    return flagged.select(*records.columns, reasons.alias("reasons"))
+
+
+def health_record_failures(records: DataFrame, users: DataFrame, devices: DataFrame,
+                           now: datetime | str | None = None) -> DataFrame:
+    """One row per failing (record_id, reason); columns record_id, reason, record_time."""
+    checked = health_record_checked(records, users, devices, now)
+    return (checked.select("record_id", "record_time", F.explode("reasons").alias("reason"))
             .select("record_id", "reason", "record_time"))
 
 
@@ -138,12 +150,15 @@ UNION ALL SELECT record_id, 'time_range', record_time FROM c WHERE time_range
 """
 
 
-def split_valid(rows: DataFrame, failures: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """(clean rows, failing rows with a ``reasons`` array) of a table and its failures."""
-    reasons = failures.groupBy(key).agg(F.sort_array(F.collect_set("reason")).alias("reasons"))
-    clean = rows.join(reasons.select(key), key, "left_anti")
-    quarantined = rows.join(reasons, key)
-    return clean, quarantined
+def with_outcome(checked: DataFrame) -> DataFrame:
+    """Add ``outcome``: ``clean`` when ``reasons`` is empty, else ``quarantine``."""
+    return checked.withColumn("outcome", F.when(F.size("reasons") == 0, "clean").otherwise("quarantine"))
+
+
+def failures_of(quarantined: DataFrame, key: str, time_col: str) -> DataFrame:
+    """One row per (key, reason) of quarantined rows that carry a ``reasons`` array."""
+    return (quarantined.select(key, time_col, F.explode("reasons").alias("reason"))
+            .select(key, "reason", time_col))
 
 
 def dedupe_sensor_readings(readings: DataFrame) -> DataFrame:

@@ -1,46 +1,40 @@
-"""Runnable data-quality jobs.  Validation jobs store clean and quarantined rows and return the failures."""
+"""Runnable data-quality jobs.  Validation jobs store clean and quarantined rows in one pass and return the failures."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pulselake.functions import one_per_id
 from pulselake.operators import quality as ops
 from pulselake.sources import tables
 from pulselake.sources.sinks import new_run_folder, write_new
 
 
-def validate_sensor_readings(spark: SparkSession, location: str, output: str | None = None,
-                             **params) -> DataFrame:
-    """Store sensor documents passing every check under ``clean`` and failing ones under ``quarantine``.
+def _store_checked(spark: SparkSession, checked: DataFrame, out: str, key: str, time_col: str) -> DataFrame:
+    """Write checked rows once, split into ``outcome=clean`` and ``outcome=quarantine``; return the failures."""
+    write_new(ops.with_outcome(checked), f"{out}/checked", partition_by=["outcome"])
+    stored = spark.read.parquet(f"{out}/checked")
+    return ops.failures_of(stored.where(F.col("outcome") == "quarantine"), key, time_col)
 
-    Returns the stored failures, one row per (_id, reason).
-    """
-    docs = tables(spark, location).sensor_readings_ts.dropDuplicates(["_id"])
-    failures = ops.sensor_reading_failures(docs, unique=True, **params)
+
+def validate_sensor_readings(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Store sensor documents passing every check under ``checked/outcome=clean`` and the failing ones,
+    with their reasons, under ``checked/outcome=quarantine``.  Returns one row per (_id, reason)."""
+    docs = one_per_id(tables(spark, location).sensor_readings_ts)
+    checked = docs.withColumn("reasons", ops.sensor_reading_reasons())
     out = output or new_run_folder(spark, "validate_sensor_readings")
-    write_new(failures, f"{out}/failures")
-    stored = spark.read.parquet(f"{out}/failures")
-    clean, quarantined = ops.split_valid(docs, stored, "_id")
-    write_new(clean, f"{out}/clean")
-    write_new(quarantined, f"{out}/quarantine")
-    return stored
+    return _store_checked(spark, checked, out, "_id", "timestamp")
 
 
 def validate_health_records(spark: SparkSession, location: str, output: str | None = None,
                             **params) -> DataFrame:
-    """Store health records passing every check under ``clean`` and failing ones, with reasons, under ``quarantine``.
-
-    Returns the stored failures, one row per (record_id, reason).
-    """
+    """Store health records passing every check under ``checked/outcome=clean`` and the failing ones,
+    with all their reasons, under ``checked/outcome=quarantine``.  Returns one row per (record_id, reason)."""
     t = tables(spark, location)
-    failures = ops.health_record_failures(t.health_record, t.users, t.health_monitor_device, **params)
+    checked = ops.health_record_checked(t.health_record, t.users, t.health_monitor_device, **params)
     out = output or new_run_folder(spark, "validate_health_records")
-    write_new(failures, f"{out}/failures")
-    stored = spark.read.parquet(f"{out}/failures")
-    clean, quarantined = ops.split_valid(t.health_record, stored, "record_id")
-    write_new(clean, f"{out}/clean")
-    write_new(quarantined, f"{out}/quarantine")
-    return stored
+    return _store_checked(spark, checked, out, "record_id", "record_time")
 
 
 def dedupe_sensor_readings(spark: SparkSession, location: str) -> DataFrame:

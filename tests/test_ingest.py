@@ -64,3 +64,18 @@ def test_upsert_device_state_matches_sql_and_is_idempotent(spark, sf001, scratch
 def test_loaded_readings_match_reference_sql(spark, sf001, scratch):
     stored = ingest.load_sensor_readings(spark, sf001, os.path.join(scratch, "ingest-sensor-001"))
     assert_same_rows(stored, sf001, ingest.LOAD_SENSOR_READINGS_SQL)
+
+
+def test_validation_stores_clean_and_quarantined_parts(spark, sf001, scratch):
+    from pulselake.plans import quality
+
+    out = os.path.join(scratch, "validate-records")
+    failures = quality.validate_health_records(spark, sf001, output=out)
+    checked = spark.read.parquet(os.path.join(out, "checked"))
+    records = spark.read.parquet(f"{sf001}/health_record.parquet")
+    assert checked.count() == records.count()
+    clean = checked.where("outcome = 'clean'")
+    assert clean.where(F.size("reasons") > 0).count() == 0
+    failing_ids = failures.select("record_id").distinct()
+    assert failing_ids.count() == checked.where("outcome = 'quarantine'").count()
+    assert clean.join(failing_ids, "record_id").count() == 0
