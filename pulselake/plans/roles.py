@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import inspect
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,31 +51,40 @@ def _bind(op, params: dict) -> dict:
     return {k: v for k, v in params.items() if k in accepted and v is not None}
 
 
+def _run_one(spark: SparkSession, location: str, role: str, name: str, folder: str,
+             params: dict) -> tuple[str, str, int | None]:
+    job, op = _job(name)
+    try:
+        job(spark, location, **_bind(op, params)).write.mode("errorifexists").parquet(folder)
+        return role, name, spark.read.parquet(folder).count()
+    except Exception as err:  # a failing query is reported, the batch goes on
+        log.warning("query %s of role %s failed: %s", name, role, err)
+        return role, name, None
+
+
 def run_role(spark: SparkSession, location: str, role: str, output: str, now: datetime | str | None = None,
-             **ids) -> list[tuple[str, str, int | None]]:
-    """Run and store every query of ``role``; returns (role, query_name, stored row count or None)."""
+             parallel: int = 4, **ids) -> list[tuple[str, str, int | None]]:
+    """Run and store every query of ``role``; returns (role, query_name, stored row count or None).
+
+    The queries are independent Spark jobs, submitted from ``parallel``
+    threads so the scheduler can overlap them.
+    """
     params = {"now": as_utc(now), **ids}
-    report = []
-    for name in CATALOGUE[role]:
-        job, op = _job(name)
-        folder = f"{output.rstrip('/')}/{role}/{name}"
-        try:
-            job(spark, location, **_bind(op, params)).write.mode("errorifexists").parquet(folder)
-            report.append((role, name, spark.read.parquet(folder).count()))
-        except Exception as err:  # a failing query is reported, the batch goes on
-            log.warning("query %s of role %s failed: %s", name, role, err)
-            report.append((role, name, None))
-    return report
+    names = CATALOGUE[role]
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(_run_one, spark, location, role, name, f"{output.rstrip('/')}/{role}/{name}",
+                               params) for name in names]
+        return [f.result() for f in futures]
 
 
 def role_query_batch(spark: SparkSession, location: str, role: str | None = None, output: str | None = None,
-                     now: datetime | str | None = None, **ids) -> DataFrame:
+                     now: datetime | str | None = None, parallel: int = 4, **ids) -> DataFrame:
     """Run the saved queries of one role (or of every role) and return one row per stored result."""
     out = output or new_run_folder(spark, "role_query_batch")
     clock = as_utc(now)
     rows = []
     for r in ([role] if role else ROLES):
-        rows.extend(run_role(spark, location, r, out, clock, **ids))
+        rows.extend(run_role(spark, location, r, out, clock, parallel, **ids))
     return spark.createDataFrame(rows, "role string, query_name string, row_count bigint")
 
 

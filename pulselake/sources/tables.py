@@ -42,6 +42,28 @@ def load_collection(spark: SparkSession, location: str, name: str, fmt: str = "p
     return load_table(spark, location, name, fmt)
 
 
+def load_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict[str, str] | None = None,
+                    schema_name: str | None = None, partition_column: str | None = None,
+                    lower_bound: int | None = None, upper_bound: int | None = None,
+                    num_partitions: int | None = None) -> DataFrame:
+    """Read a clinical table from a relational database over JDBC, cast to its declared schema.
+
+    Give ``partition_column`` (a numeric or date column) with bounds and a
+    partition count to read in parallel ranges instead of one connection.
+    Filters and column selections of the analyses are pushed into the
+    database's query by Spark's JDBC source.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option(
+        "dbtable", f"{schema_name}.{name}" if schema_name else name)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column:
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", lower_bound)
+                  .option("upperBound", upper_bound).option("numPartitions", num_partitions))
+    df = reader.load()
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schemas.ALL_TABLES[name].fields])
+
+
 @dataclass
 class Tables:
     """Lazy handles on the nine tables under one location."""

@@ -79,3 +79,28 @@ def test_validation_stores_clean_and_quarantined_parts(spark, sf001, scratch):
     failing_ids = failures.select("record_id").distinct()
     assert failing_ids.count() == checked.where("outcome = 'quarantine'").count()
     assert clean.join(failing_ids, "record_id").count() == 0
+
+
+def test_json_export_reads_absent_fields_as_null(spark, scratch):
+    from pulselake.operators import telemetry
+    from pulselake.sources import load_collection
+
+    folder = os.path.join(scratch, "export", "sensor_readings_ts")
+    os.makedirs(folder)
+    # Made-up documents for the test; the second lacks reading_value and unit entirely.
+    docs = [
+        '{"_id": "6a000001a15c00003e000001", "timestamp": "2026-05-01T10:00:05Z", "patient_id": "PAT_001",'
+        ' "sensor_id": "HR_SENSOR_001", "data_type": "heart_rate", "reading_value": 80, "unit": "bpm",'
+        ' "quality_score": 0.9}',
+        '{"_id": "6a000002a15c00003e000002", "timestamp": "2026-05-01T10:00:25Z", "patient_id": "PAT_001",'
+        ' "sensor_id": "HR_SENSOR_001", "data_type": "heart_rate", "quality_score": 0.8}',
+        '{"_id": "6a000003a15c00003e000003", "timestamp": "2026-05-01T10:00:45Z", "patient_id": "PAT_001",'
+        ' "sensor_id": "HR_SENSOR_001", "data_type": "heart_rate", "reading_value": 90, "unit": "bpm",'
+        ' "quality_score": null}',
+    ]
+    with open(os.path.join(folder, "part-0.json"), "w") as fh:
+        fh.write("\n".join(docs) + "\n")
+    readings = load_collection(spark, os.path.join(scratch, "export"), "sensor_readings_ts", fmt="json")
+    assert readings.where(F.col("reading_value").isNull()).count() == 1
+    row = telemetry.minutely_heart_rate(readings, "PAT_001").collect()[0]
+    assert (row.avg_hr, row.data_count) == (85.0, 2)
