@@ -8,9 +8,9 @@ execution, which broadcasts it when it turns out small and falls back to a
 sort-merge join when it does not.  Nothing is broadcast by hint: users and
 devices grow with the fleet.
 
-Each analysis has a reference SQL text (DuckDB dialect, tables as views of
-the same names, default parameters) used by the tests as an independent
-statement of the result.
+Each analysis has an SQL statement of its result (DuckDB dialect, tables as
+views of the same names, default parameters) that the tests run as an
+independent check.
 """
 
 from __future__ import annotations

@@ -93,7 +93,7 @@ def health_record_checked(records: DataFrame, users: DataFrame, devices: DataFra
                           now: datetime | str | None = None) -> DataFrame:
     """Every health record with a ``reasons`` array of the checks it fails (empty when it passes).
 
-    Reference checks join the records with the distinct user and device keys
+    Referential checks join the records with the distinct user and device keys
     (left joins that only add a flag), so duplicate keys in the clinical tables
     cannot multiply records.
     """

@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-# The reference clock of the saved queries: time windows such as "the last
+# The default clock of the saved queries: time windows such as "the last
 # 24 hours" end here unless the caller passes another ``now``.
 DEFAULT_NOW = datetime(2026, 5, 31, 0, 0, 0, tzinfo=timezone.utc)
 

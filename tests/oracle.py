@@ -63,7 +63,7 @@ def assert_same_rows(spark_df, location: str, sql: str, ordered_by: list[str] |
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     if Counter(got) != Counter(want):
         for g, w in zip(sorted(got, key=_sort_key), sorted(want, key=_sort_key)):
-            assert _close(g, w), f"Spark row {g} != reference row {w}"
+            assert _close(g, w), f"Spark row {g} != SQL row {w}"
     if ordered_by:
         cols = spark_df.columns
         idx = [cols.index(c.lstrip("-")) for c in ordered_by]

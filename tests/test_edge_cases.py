@@ -1,4 +1,7 @@
-"""Boundary cases on tiny hand-built tables: windows, ownership paths, exact text, ties, nulls."""
+"""Boundary cases on tiny hand-built tables: windows, ownership paths, exact text, ties, nulls.
+
+All tables here are tiny and made up for the tests (names, IDs and readings are invented).
+"""
 
 from datetime import datetime, timedelta, timezone
 

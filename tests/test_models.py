@@ -59,7 +59,7 @@ def test_vitals_clustering_assigns_each_patient_once(spark, sf001):
 
 
 def test_heart_rate_forecast_backtest_error(spark, sf001):
-    # Back-test: forecast the last 24 hours before the reference clock from the week before them.
+    # Back-test: forecast the last 24 hours before the default clock from the week before them.
     cut = datetime(2026, 5, 30, tzinfo=timezone.utc)
     fc = PM.heart_rate_forecast(spark, sf001, now=cut)
     rows = fc.collect()
