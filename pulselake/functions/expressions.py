@@ -105,3 +105,13 @@ def arrival_time(id_col: str | Column = "_id") -> Column:
 def order_key(*cols: str) -> Column:
     """A struct that orders rows by the given columns, used as a max_by/max key."""
     return F.struct(*[F.col(c) for c in cols])
+
+
+def field_present(doc: str | Column, name: str) -> Column:
+    """Whether a raw JSON document (text) has the top-level field ``name``, even with a null value.
+
+    On typed tables an absent field and an explicit null both read as null;
+    on raw documents the two differ, and a count of documents "having" a field
+    counts the explicit nulls too.
+    """
+    return F.coalesce(F.array_contains(F.json_object_keys(_col(doc)), F.lit(name)), F.lit(False))

@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulselake.functions import arrival_time, one_per_id, order_key, utc_date, utc_floor, utc_hour_of_day
+from pulselake.functions import (arrival_time, field_present, one_per_id, order_key, utc_date, utc_floor,
+                                 utc_hour_of_day)
 
 HEART_RATE = "heart_rate"
 BLOOD_OXYGEN = "blood_oxygen"
@@ -45,6 +46,20 @@ def minutely_heart_rate(readings: DataFrame, patient_id: str = "PAT_001", unique
             .orderBy("minute"))
 
 
+def minutely_heart_rate_raw(raw: DataFrame, patient_id: str = "PAT_001") -> DataFrame:
+    """``minutely_heart_rate`` over raw documents (``sources.load_raw_documents``) with field-presence counting.
+
+    A document counts when it has a ``reading_value`` field at all, even an
+    explicit null; the mean still skips nulls.
+    """
+    hr = raw.where((F.col("patient_id") == F.lit(patient_id)) & (F.col("data_type") == F.lit(HEART_RATE))
+                   & field_present("doc", "reading_value"))
+    docs = one_per_id(hr.select("_id", "timestamp", "reading_value"))
+    return (docs.groupBy(utc_floor("timestamp", "minute").alias("minute"))
+            .agg(F.avg("reading_value").alias("avg_hr"), F.count(F.lit(1)).alias("data_count"))
+            .orderBy("minute"))
+
+
 MINUTELY_HEART_RATE_SQL = f"""
 SELECT timezone('UTC', date_trunc('minute', timezone('UTC', "timestamp"))) AS minute,
        AVG(reading_value) AS avg_hr, COUNT(*) AS data_count

@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulselake import schemas
 
@@ -64,6 +65,17 @@ def load_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict[s
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schemas.ALL_TABLES[name].fields])
 
 
+def load_raw_documents(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a JSON-lines export keeping each document's text in ``doc`` next to its typed fields.
+
+    Use it where a field's absence must be told apart from an explicit null
+    (see ``functions.field_present``).
+    """
+    raw = spark.read.text(folder).withColumnRenamed("value", "doc").where(F.length(F.trim("doc")) > 0)
+    parsed = F.from_json("doc", schemas.ALL_TABLES[name], {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"})
+    return raw.select("doc", parsed.alias("_d")).select("doc", "_d.*")
+
+
 @dataclass
 class Tables:
     """Lazy handles on the nine tables under one location."""

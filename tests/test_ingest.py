@@ -104,3 +104,22 @@ def test_json_export_reads_absent_fields_as_null(spark, scratch):
     assert readings.where(F.col("reading_value").isNull()).count() == 1
     row = telemetry.minutely_heart_rate(readings, "PAT_001").collect()[0]
     assert (row.avg_hr, row.data_count) == (85.0, 2)
+
+
+def test_raw_documents_count_explicit_nulls_but_not_absent_fields(spark, scratch):
+    from pulselake.operators import telemetry
+    from pulselake.sources import load_raw_documents
+
+    folder = os.path.join(scratch, "raw-export")
+    os.makedirs(folder)
+    # Made-up documents for the test, all in one minute: 80, 90, an explicit null, and no reading_value field.
+    head = '"patient_id": "PAT_001", "sensor_id": "S1", "data_type": "heart_rate", "unit": "bpm"'
+    docs = [f'{{"_id": "6a00000{i}a15c00003e00000{i}", "timestamp": "2026-05-01T10:00:0{i}Z", {head}{extra}}}'
+            for i, extra in enumerate([', "reading_value": 80', ', "reading_value": 90', ', "reading_value": null', ''])]
+    with open(os.path.join(folder, "part-0.json"), "w") as fh:
+        fh.write("\n".join(docs) + "\n")
+    raw = load_raw_documents(spark, folder, "sensor_readings_ts")
+    row = telemetry.minutely_heart_rate_raw(raw, "PAT_001").collect()[0]
+    assert (row.avg_hr, row.data_count) == (85.0, 3)
+    typed = telemetry.minutely_heart_rate(raw.drop("doc"), "PAT_001").collect()[0]
+    assert (typed.avg_hr, typed.data_count) == (85.0, 2)
