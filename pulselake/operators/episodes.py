@@ -127,6 +127,79 @@ FROM d WHERE b < pb AND ts > pts GROUP BY device_id
 """
 
 
+def device_battery_cycles(status: DataFrame, unique: bool = False,
+                          bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Discharge cycles per device: maximal runs of reports whose battery never rises, with a real drop.
+
+    Reports with a battery between 0 and 100 count, ordered by (timestamp,
+    _id); a report whose level is above the previous one (a recharge) starts
+    a new run.  One row per run that drops: start_id, device_id, start_time,
+    end_time, start_level, end_level, depth (percentage points), doc_count.
+    """
+    docs = status.where(F.col("device_id").isNotNull() & F.col("battery_level").between(0, 100))
+    docs = one_per_id(docs.select("_id", "timestamp", "device_id", "battery_level"), unique)
+    docs = with_previous(docs, ["device_id"], "timestamp", ["_id"], ["battery_level"], bucket_seconds=bucket_seconds)
+    starts = F.col("prev_battery_level").isNull() | (F.col("battery_level") > F.col("prev_battery_level"))
+    docs = with_run_start(docs, ["device_id"], "timestamp", ["_id"], starts, "_run", bucket_seconds=bucket_seconds)
+    cycles = (docs.groupBy("device_id", "_run")
+              .agg(F.max("timestamp").alias("end_time"), F.max("battery_level").alias("start_level"),
+                   F.min("battery_level").alias("end_level"), F.count(F.lit(1)).alias("doc_count")))
+    return (cycles.where(F.col("start_level") > F.col("end_level"))
+            .select(F.col("_run._id").alias("start_id"), "device_id", F.col("_run.timestamp").alias("start_time"),
+                    "end_time", "start_level", "end_level",
+                    (F.col("start_level") - F.col("end_level")).alias("depth"), "doc_count"))
+
+
+DEVICE_BATTERY_CYCLES_SQL = f"""
+WITH d AS (
+  SELECT _id, device_id, "timestamp" AS ts, battery_level AS b,
+         lag(battery_level) OVER (PARTITION BY device_id ORDER BY "timestamp", _id) AS pb
+  FROM {_DOCS_STATUS} x WHERE device_id IS NOT NULL AND battery_level BETWEEN 0 AND 100),
+g AS (
+  SELECT *, SUM(CASE WHEN pb IS NULL OR b > pb THEN 1 ELSE 0 END)
+            OVER (PARTITION BY device_id ORDER BY ts, _id) AS run_no
+  FROM d)
+SELECT arg_min(_id, (ts, _id)) AS start_id, device_id, MIN(ts) AS start_time, MAX(ts) AS end_time,
+       MAX(b) AS start_level, MIN(b) AS end_level, MAX(b) - MIN(b) AS depth, COUNT(*) AS doc_count
+FROM g GROUP BY device_id, run_no HAVING MAX(b) > MIN(b)
+"""
+
+
+def device_handover_history(records: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Who used each device when: maximal runs of a device's health records credited to the same patient.
+
+    Records with a device and a patient, ordered by (record_time, record_id);
+    a record credited to a different patient than the previous one starts a
+    new run.  One row per run: start_record_id, device_id, user_id,
+    first_record_time, last_record_time, record_count.
+    """
+    recs = (records.where(F.col("device_id").isNotNull() & F.col("user_id").isNotNull())
+            .select(F.col("record_id").alias("_id"), F.col("record_time").alias("timestamp"), "device_id", "user_id"))
+    recs = with_previous(recs, ["device_id"], "timestamp", ["_id"], ["user_id"], bucket_seconds=bucket_seconds)
+    starts = F.col("prev_user_id").isNull() | (F.col("prev_user_id") != F.col("user_id"))
+    recs = with_run_start(recs, ["device_id"], "timestamp", ["_id"], starts, "_run", bucket_seconds=bucket_seconds)
+    return (recs.groupBy("device_id", "_run")
+            .agg(F.max("user_id").alias("user_id"), F.max("timestamp").alias("last_record_time"),
+                 F.count(F.lit(1)).alias("record_count"))
+            .select(F.col("_run._id").alias("start_record_id"), "device_id", "user_id",
+                    F.col("_run.timestamp").alias("first_record_time"), "last_record_time", "record_count"))
+
+
+DEVICE_HANDOVER_HISTORY_SQL = """
+WITH d AS (
+  SELECT record_id, device_id, user_id, record_time,
+         lag(user_id) OVER (PARTITION BY device_id ORDER BY record_time, record_id) AS pu
+  FROM health_record WHERE device_id IS NOT NULL AND user_id IS NOT NULL),
+g AS (
+  SELECT *, SUM(CASE WHEN pu IS NULL OR pu <> user_id THEN 1 ELSE 0 END)
+            OVER (PARTITION BY device_id ORDER BY record_time, record_id) AS run_no
+  FROM d)
+SELECT arg_min(record_id, (record_time, record_id)) AS start_record_id, device_id, MAX(user_id) AS user_id,
+       MIN(record_time) AS first_record_time, MAX(record_time) AS last_record_time, COUNT(*) AS record_count
+FROM g GROUP BY device_id, run_no
+"""
+
+
 def spo2_desaturation_events(readings: DataFrame, unique: bool = False, threshold: float = LOW_SPO2_PERCENT,
                              bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Runs of consecutive blood-oxygen readings under the threshold, per patient."""

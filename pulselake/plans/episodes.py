@@ -35,3 +35,11 @@ def reading_gaps(spark: SparkSession, location: str, **params) -> DataFrame:
 def records_with_device_state(spark: SparkSession, location: str, **params) -> DataFrame:
     t = tables(spark, location)
     return ops.records_with_device_state(t.health_record, t.device_status_ts, **params)
+
+
+def device_battery_cycles(spark: SparkSession, location: str, **params) -> DataFrame:
+    return ops.device_battery_cycles(tables(spark, location).device_status_ts, **params)
+
+
+def device_handover_history(spark: SparkSession, location: str, **params) -> DataFrame:
+    return ops.device_handover_history(tables(spark, location).health_record, **params)
