@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.functions import one_per_id
-from pulselake.operators.sequences import DEFAULT_BUCKET_SECONDS, prefix_max, with_previous, with_run_start
+from pulselake.operators.sequences import prefix_max, with_previous, with_run_start
 from pulselake.operators.telemetry import BLOOD_OXYGEN, LOW_SPO2_PERCENT
 
 OFFLINE = "offline"
@@ -34,7 +34,7 @@ def _status_docs(status: DataFrame, unique: bool) -> DataFrame:
 
 
 def derive_status_changes(status: DataFrame, unique: bool = False,
-                          bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                          bucket_seconds: int | None = None) -> DataFrame:
     """A status-change log from telemetry: one row per document whose status differs from the previous one.
 
     Statuses compare as exact text; a device's first document yields no row.
@@ -69,7 +69,7 @@ def _runs(docs: DataFrame, key: str, in_run: F.Column, bucket_seconds: int) -> D
 
 
 def device_offline_episodes(status: DataFrame, unique: bool = False,
-                            bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                            bucket_seconds: int | None = None) -> DataFrame:
     """Maximal runs of consecutive ``offline`` reports per device, with start, end and length."""
     docs = _runs(_status_docs(status, unique), "device_id", F.col("network_status") == F.lit(OFFLINE),
                  bucket_seconds)
@@ -95,7 +95,7 @@ FROM g WHERE off GROUP BY device_id, run_no
 
 
 def battery_drain_rate(status: DataFrame, unique: bool = False,
-                       bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                       bucket_seconds: int | None = None) -> DataFrame:
     """Per device, the mean discharge rate in percent per hour over consecutive discharging pairs.
 
     Only readings between 0 and 100 count; a pair needs a lower later level and
@@ -128,7 +128,7 @@ FROM d WHERE b < pb AND ts > pts GROUP BY device_id
 
 
 def device_battery_cycles(status: DataFrame, unique: bool = False,
-                          bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                          bucket_seconds: int | None = None) -> DataFrame:
     """Discharge cycles per device: maximal runs of reports whose battery never rises, with a real drop.
 
     Reports with a battery between 0 and 100 count, ordered by (timestamp,
@@ -165,7 +165,7 @@ FROM g GROUP BY device_id, run_no HAVING MAX(b) > MIN(b)
 """
 
 
-def device_handover_history(records: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def device_handover_history(records: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """Who used each device when: maximal runs of a device's health records credited to the same patient.
 
     Records with a device and a patient, ordered by (record_time, record_id);
@@ -201,7 +201,7 @@ FROM g GROUP BY device_id, run_no
 
 
 def spo2_desaturation_events(readings: DataFrame, unique: bool = False, threshold: float = LOW_SPO2_PERCENT,
-                             bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                             bucket_seconds: int | None = None) -> DataFrame:
     """Runs of consecutive blood-oxygen readings under the threshold, per patient."""
     docs = readings.where(F.col("patient_id").isNotNull() & (F.col("data_type") == F.lit(BLOOD_OXYGEN))
                           & F.col("reading_value").isNotNull())
@@ -231,7 +231,7 @@ FROM g WHERE low GROUP BY patient_id, run_no
 
 
 def sessions(docs: DataFrame, key: str, gap: timedelta = WEAR_GAP,
-             bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+             bucket_seconds: int | None = None) -> DataFrame:
     """Split each key's documents into sessions wherever the time since the previous one exceeds ``gap``.
 
     ``docs`` needs ``_id``, ``timestamp`` and ``key``.  Returns key,
@@ -248,7 +248,7 @@ def sessions(docs: DataFrame, key: str, gap: timedelta = WEAR_GAP,
 
 
 def wear_sessions(readings: DataFrame, unique: bool = False, gap: timedelta = WEAR_GAP,
-                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                  bucket_seconds: int | None = None) -> DataFrame:
     """Periods of continuous wear per patient, split where readings pause more than ten minutes."""
     docs = one_per_id(readings.where(F.col("patient_id").isNotNull()).select("_id", "timestamp", "patient_id"),
                       unique)
@@ -270,7 +270,7 @@ FROM g GROUP BY patient_id, sno
 
 
 def reading_gaps(readings: DataFrame, unique: bool = False, gap: timedelta = READING_GAP,
-                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                 bucket_seconds: int | None = None) -> DataFrame:
     """Gaps longer than ``gap`` between consecutive distinct timestamps of each patient's sensor."""
     docs = readings.where(F.col("patient_id").isNotNull() & F.col("sensor_id").isNotNull())
     times = docs.select("patient_id", "sensor_id", "timestamp").distinct()
@@ -296,7 +296,7 @@ WHERE epoch_us(ts) - epoch_us(pts) > 3600000000
 
 
 def records_with_device_state(records: DataFrame, status: DataFrame, unique: bool = False,
-                              bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                              bucket_seconds: int | None = None) -> DataFrame:
     """As-of join: each record with its device's last status document at or before the record's time.
 
     Records and status documents are merged into one time line per device;

@@ -204,3 +204,30 @@ def test_results_do_not_depend_on_input_partitioning(spark, sf0001):
     shuffled = status.repartition(13).orderBy(F.rand(3))
     for fn in (telemetry.fleet_daily_battery, telemetry.network_status_distribution):
         assert sorted(map(tuple, fn(status).collect())) == sorted(map(tuple, fn(shuffled).collect()))
+
+
+def test_hot_key_is_split_and_matches_brute_force(spark):
+    from pulselake.operators.sequences import hot_keys
+
+    t = datetime(2026, 5, 1, tzinfo=timezone.utc)
+    statuses = ["online", "online", "offline", "intermittent", "offline"]
+    rows = [(f"h{i:04d}", t + timedelta(minutes=17 * i), "D1", 50, statuses[(i * i) % 5]) for i in range(300)]
+    rows += [(f"c{d}{i}", t + timedelta(minutes=45 * i), f"D{d}", 50, statuses[(d + i) % 5])
+             for d in range(2, 9) for i in range(4)]
+    df = frame(spark, schemas.DEVICE_STATUS_TS, rows)
+    assert [r.device_id for r in hot_keys(df, ["device_id"]).collect()] == ["D1"]
+    got = sorted((r._id, r.old_status, r.new_status) for r in episodes.derive_status_changes(df).collect())
+    want = []
+    by_device = {}
+    for _id, ts, dev, _, status in sorted(rows, key=lambda r: (r[2], r[1], r[0])):
+        prev = by_device.get(dev)
+        if prev is not None and prev != status:
+            want.append((_id, prev, status))
+        by_device[dev] = status
+    assert got == sorted(want)
+    # Readings every 7 minutes for 35 hours: one session that spans many hour buckets.
+    worn = [reading(f"w{i:04d}", t + timedelta(minutes=7 * i), 70.0, patient="PAT_001") for i in range(300)]
+    worn += [reading(f"o{i}", t + timedelta(minutes=30 * i), 70.0, patient=f"PAT_00{2 + i % 5}") for i in range(20)]
+    sess = episodes.wear_sessions(frame(spark, schemas.SENSOR_READINGS_TS, worn)).where("patient_id = 'PAT_001'")
+    assert [(r.doc_count, r.session_end - r.session_start) for r in sess.collect()] == [
+        (300, timedelta(minutes=7 * 299))]
