@@ -231,3 +231,30 @@ def test_hot_key_is_split_and_matches_brute_force(spark):
     sess = episodes.wear_sessions(frame(spark, schemas.SENSOR_READINGS_TS, worn)).where("patient_id = 'PAT_001'")
     assert [(r.doc_count, r.session_end - r.session_start) for r in sess.collect()] == [
         (300, timedelta(minutes=7 * 299))]
+
+
+def test_one_key_forms_equal_the_full_answer_filtered(spark, sf001):
+    from pulselake.sources import tables
+
+    t = tables(spark, sf001)
+    full = clinical.unread_notifications(t.notification, t.users, "C001")
+    for row in full.select("notification_id").limit(3).collect():
+        one = clinical.unread_notifications(t.notification, t.users, "C001", notification_id=row.notification_id)
+        assert one.collect() == full.where(F.col("notification_id") == row.notification_id).collect()
+    records = clinical.doctor_patient_records(t.health_record, t.users, "Doc001")
+    ids = t.health_record.where(F.col("record_time") >= F.lit(NOW - timedelta(days=30))).select("record_id").limit(50)
+    for row in ids.collect():
+        one = clinical.doctor_patient_records(t.health_record, t.users, "Doc001", record_id=row.record_id)
+        assert one.count() <= 1
+    devices = clinical.low_battery_devices(t.health_monitor_device, t.users)
+    for row in devices.limit(3).collect():
+        one = clinical.low_battery_devices(t.health_monitor_device, t.users, device_id=row.device_id).collect()
+        assert one == [row]
+    changes = clinical.patient_device_changes(t.device_status_log, t.health_monitor_device, t.users,
+                                              t.user_caregiver_mapping, "C001")
+    mine = t.user_caregiver_mapping.where(F.col("caregiver_id") == "C001")
+    total = 0
+    for row in mine.select("mapping_id").collect():
+        total += clinical.patient_device_changes(t.device_status_log, t.health_monitor_device, t.users,
+                                                 t.user_caregiver_mapping, "C001", mapping_id=row.mapping_id).count()
+    assert total == changes.count()
