@@ -123,3 +123,19 @@ def test_raw_documents_count_explicit_nulls_but_not_absent_fields(spark, scratch
     assert (row.avg_hr, row.data_count) == (85.0, 3)
     typed = telemetry.minutely_heart_rate(raw.drop("doc"), "PAT_001").collect()[0]
     assert (typed.avg_hr, typed.data_count) == (85.0, 2)
+
+
+def test_declared_schema_check_fails_on_missing_or_unreadable_column(spark, sf0001, scratch):
+    import pytest
+
+    from pulselake.sources.ingest import read_declared
+
+    bad = os.path.join(scratch, "bad-tables")
+    users = spark.read.parquet(f"{sf0001}/users.parquet")
+    users.drop("user_phone").write.parquet(os.path.join(bad, "users.parquet"))
+    users.withColumn("user_age", F.col("user_age").cast("string")).write.parquet(os.path.join(bad, "x", "users.parquet"))
+    with pytest.raises(ValueError, match="user_phone is missing"):
+        read_declared(spark, bad, "users")
+    with pytest.raises(ValueError, match="user_age is string"):
+        read_declared(spark, os.path.join(bad, "x"), "users")
+    assert read_declared(spark, sf0001, "users").count() == users.count()

@@ -26,3 +26,14 @@ def test_failing_query_is_reported_and_others_run(spark, sf001, scratch):
     rows = {r.query_name: r.row_count for r in roles.role_query_batch(spark, sf001, role="patient", output=out).collect()}
     assert rows["recent_vitals"] is None
     assert rows["latest_readings"] == 100
+
+
+def test_empty_results_are_stored_with_their_schema(spark, sf001, scratch):
+    out = os.path.join(scratch, "roles-empty")
+    # A patient ID that owns nothing: every patient query but the telemetry ones comes back empty.
+    rows = {r.query_name: r.row_count
+            for r in roles.role_query_batch(spark, sf001, role="patient", output=out, user_id="U999999").collect()}
+    assert rows["bound_device_status"] == 0 and rows["recent_vitals"] == 0
+    stored = spark.read.parquet(os.path.join(out, "patient", "bound_device_status"))
+    assert stored.columns == ["device_type", "battery_level", "network_status", "activation_time"]
+    assert stored.count() == 0
