@@ -36,6 +36,16 @@ def location_key(location: str) -> str:
     return hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:12]
 
 
+def ingested_location(spark: SparkSession, location: str) -> str:
+    """Default folder of the ingested tables of an export location.
+
+    It holds ``<name>.parquet`` for each ingested table, so it is itself a
+    location every job can read; the documents there are unique per ``_id``,
+    so analyses can be called with ``unique=True``.
+    """
+    return f"{output_root(spark)}/ingest/{location_key(location)}"
+
+
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -60,7 +70,7 @@ def ingest_documents(spark: SparkSession, docs: DataFrame, path: str, date_col:
 
 def _ingest_table(spark: SparkSession, location: str, name: str, date_col: str, path: str | None) -> DataFrame:
     src = spark.read.schema(schemas.TIME_SERIES_TABLES[name]).parquet(table_path(location, name))
-    path = path or f"{output_root(spark)}/ingest/{location_key(location)}/{name}"
+    path = path or table_path(ingested_location(spark, location), name)
     return ingest_documents(spark, src, path, date_col)
 
 

@@ -139,3 +139,17 @@ def test_declared_schema_check_fails_on_missing_or_unreadable_column(spark, sf00
     with pytest.raises(ValueError, match="user_age is string"):
         read_declared(spark, os.path.join(bad, "x"), "users")
     assert read_declared(spark, sf0001, "users").count() == users.count()
+
+
+def test_ingested_folder_is_a_location_for_unique_analyses(spark, sf001, scratch):
+    from pulselake.operators.telemetry import LOW_SPO2_ALERTS_SQL, NETWORK_STATUS_DISTRIBUTION_SQL
+    from pulselake.plans import telemetry
+
+    lake = os.path.join(scratch, "lake")
+    ingest.load_sensor_readings(spark, sf001, os.path.join(lake, "sensor_readings_ts.parquet"))
+    ingest.load_device_status(spark, sf001, os.path.join(lake, "device_status_ts.parquet"))
+    alerts = telemetry.low_spo2_alerts(spark, lake, unique=True)
+    assert "Exchange hashpartitioning(_id" not in alerts._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(alerts, sf001, LOW_SPO2_ALERTS_SQL)
+    assert_same_rows(telemetry.network_status_distribution(spark, lake, unique=True), sf001,
+                     NETWORK_STATUS_DISTRIBUTION_SQL)
