@@ -11,6 +11,7 @@ from pulselake.functions.expressions import (
     patient_to_user,
     since,
     time_bucket,
+    time_window,
     user_to_patient,
     utc_date,
     utc_floor,
@@ -19,6 +20,6 @@ from pulselake.functions.expressions import (
 
 __all__ = [
     "arrival_time", "as_utc", "field_present", "format_id", "id_number", "one_per_id", "order_key",
-    "patient_to_user", "since", "time_bucket", "user_to_patient", "utc_date",
+    "patient_to_user", "since", "time_bucket", "time_window", "user_to_patient", "utc_date",
     "utc_floor", "utc_hour_of_day",
 ]

@@ -115,3 +115,30 @@ def field_present(doc: str | Column, name: str) -> Column:
     counts the explicit nulls too.
     """
     return F.coalesce(F.array_contains(F.json_object_keys(_col(doc)), F.lit(name)), F.lit(False))
+
+
+# Day columns that ingested tables derive from their time column (UTC date of
+# ``timestamp``) and partition by.
+DERIVED_DATE_COLUMNS = {"timestamp": ("reading_date", "status_date")}
+
+
+def time_window(df, time_col: str, start=None, end=None):
+    """Rows with ``start <= time_col < end`` (either bound optional, as aware datetimes).
+
+    When ``df`` carries a day column derived from ``time_col`` (the partition
+    column of ingested tables), the same bounds are applied to it too: Spark
+    does not derive partition filters from a timestamp filter, and this one
+    lets it skip whole days of files.
+    """
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (_col(time_col) >= F.lit(as_utc(start)))
+    if end is not None:
+        cond = cond & (_col(time_col) < F.lit(as_utc(end)))
+    for day_col in DERIVED_DATE_COLUMNS.get(time_col, ()):
+        if day_col in df.columns:
+            if start is not None:
+                cond = cond & (F.col(day_col) >= F.lit(as_utc(start).date()))
+            if end is not None:
+                cond = cond & (F.col(day_col) <= F.lit(as_utc(end).date()))
+    return df.where(cond)

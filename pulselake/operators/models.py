@@ -20,8 +20,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulselake.functions import as_utc, one_per_id, order_key, since, user_to_patient, utc_date, utc_floor
-from pulselake.functions import utc_hour_of_day
+from pulselake.functions import (as_utc, one_per_id, order_key, since, time_window, user_to_patient, utc_date,
+                                 utc_floor, utc_hour_of_day)
 from pulselake.operators.episodes import battery_drain_rate
 from pulselake.operators.telemetry import BLOOD_OXYGEN, HEART_RATE
 
@@ -132,7 +132,7 @@ def device_offline_prediction(status: DataFrame, devices: DataFrame, now: dateti
     offline the next calendar day"; a logistic model scores each device's
     latest day.  Days after ``now`` (clock errors) are ignored.
     """
-    days = device_day_features(status.where(F.col("timestamp") < F.lit(as_utc(now))), unique)
+    days = device_day_features(time_window(status, "timestamp", end=as_utc(now)), unique)
     nxt = days.select("device_id", F.date_sub("day", 1).alias("day"), F.col("any_offline").alias("_next_offline"))
     train = (days.join(nxt, ["device_id", "day"])
              .withColumn("label", F.coalesce(F.col("_next_offline"), F.lit(0)).cast("double")))
@@ -198,9 +198,9 @@ def heart_rate_forecast(readings: DataFrame, now: datetime | str | None = None,
     """
     start = as_utc(now)
     window = timedelta(days=history_days)
-    docs = one_per_id(readings.where(F.col("patient_id").isNotNull() & (F.col("data_type") == HEART_RATE)
-                                     & F.col("reading_value").between(20, 250)
-                                     & since("timestamp", window, start) & (F.col("timestamp") < F.lit(start)))
+    recent = time_window(readings, "timestamp", start - window, start)
+    docs = one_per_id(recent.where(F.col("patient_id").isNotNull() & (F.col("data_type") == HEART_RATE)
+                                   & F.col("reading_value").between(20, 250))
                       .select("_id", "timestamp", "patient_id", "reading_value"), unique)
     hourly = (docs.groupBy("patient_id", utc_floor("timestamp", "hour").alias("hour"))
               .agg(F.avg("reading_value").alias("hr")))

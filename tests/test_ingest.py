@@ -153,3 +153,17 @@ def test_ingested_folder_is_a_location_for_unique_analyses(spark, sf001, scratch
     assert_same_rows(alerts, sf001, LOW_SPO2_ALERTS_SQL)
     assert_same_rows(telemetry.network_status_distribution(spark, lake, unique=True), sf001,
                      NETWORK_STATUS_DISTRIBUTION_SQL)
+
+
+def test_time_window_prunes_day_partitions_of_ingested_tables(spark, sf0001, scratch):
+    from datetime import datetime, timezone
+
+    from pulselake.functions import time_window
+
+    path = os.path.join(scratch, "lake-prune", "sensor_readings_ts.parquet")
+    stored = ingest.load_sensor_readings(spark, sf0001, path)
+    start = datetime(2026, 5, 20, tzinfo=timezone.utc)
+    window = time_window(spark.read.parquet(path), "timestamp", start)
+    plan = window._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(reading_date" in plan and "reading_date" in plan.split("PartitionFilters")[1][:200]
+    assert window.count() == stored.where(F.col("timestamp") >= F.lit(start)).count()
