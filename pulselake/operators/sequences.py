@@ -42,11 +42,9 @@ DEFAULT_BUCKET_SECONDS = 3600
 def hot_keys(data: DataFrame, keys: list[str]) -> DataFrame:
     """Keys holding more than total rows / shuffle partitions, with ``_hot`` = true (at most that many rows)."""
     partitions = int(data.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
-    total = counts.agg(F.sum("_n").alias("_total")).withColumn("_one", F.lit(1))
-    return (counts.join(F.broadcast(total), "_one")
-            .where(F.col("_n") * F.lit(partitions) > F.col("_total"))
-            .select(*keys, F.lit(True).alias("_hot")))
+    counts = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).scalar()
+    return counts.where(F.col("_n") * F.lit(partitions) > total).select(*keys, F.lit(True).alias("_hot"))
 
 
 def prefix_max(df: DataFrame, keys: list[str], time_col: str, order: list[str | Column],

@@ -67,13 +67,12 @@ def bar_series(df: DataFrame, x: str, y: str) -> DataFrame:
 def category_share(df: DataFrame, names: str, values: str) -> DataFrame:
     """Pie data: total and share of the grand total per label.
 
-    The grand total is a one-row aggregate joined on a constant key, so it is
-    broadcast; no cross join and no single-partition window.
+    The grand total is a scalar subquery (one value computed first and
+    inlined), so there is no join and no single-partition window.
     """
-    per = df.groupBy(names).agg(F.sum(values).alias(values)).withColumn("_k", F.lit(1))
-    total = df.agg(F.sum(values).alias("_total")).withColumn("_k", F.lit(1))
-    return (per.join(F.broadcast(total), "_k")
-            .select(names, values, F.try_divide(F.col(values), F.col("_total")).alias("share")))
+    per = df.groupBy(names).agg(F.sum(values).alias(values))
+    total = per.agg(F.sum(values)).scalar()
+    return per.select(names, values, F.try_divide(F.col(values), total).alias("share"))
 
 
 def mean_pivot(df: DataFrame, rows: str, cols: str, values: str, col_values: list | None = None) -> DataFrame:

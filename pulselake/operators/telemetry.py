@@ -176,10 +176,8 @@ def network_status_share(status: DataFrame, unique: bool = False) -> DataFrame:
     """Pie data: documents per tracked status and its share of the total."""
     counts = (_tracked_status_docs(status, unique)
               .groupBy("network_status").agg(F.count(F.lit(1)).alias("device_count")))
-    total = F.sum("device_count").over(Window.partitionBy())
-    # At most three rows reach the unpartitioned window, so the global total is free.
-    return (counts.withColumn("share", F.col("device_count") / total)
-            .orderBy(F.desc("device_count")))
+    total = counts.agg(F.sum("device_count")).scalar()
+    return counts.withColumn("share", F.col("device_count") / total).orderBy(F.desc("device_count"))
 
 
 NETWORK_STATUS_SHARE_SQL = f"""

@@ -58,3 +58,10 @@ def test_latest_readings_is_a_top_k(spark, sf0001):
 @pytest.mark.parametrize("job", [telemetry.network_status_distribution, telemetry.latest_readings_per_patient])
 def test_group_limit_applies_before_the_shuffle(spark, sf0001, job):
     assert "WindowGroupLimit" in plan_text(job(spark, sf0001))
+
+
+def test_category_share_has_no_pairwise_join(spark):
+    from pulselake.operators import shaping
+
+    df = spark.createDataFrame([("a", 1), ("b", 3), ("a", 4)], "k string, n int")
+    assert "NestedLoopJoin" not in plan_text(shaping.category_share(df, "k", "n"))
