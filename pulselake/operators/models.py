@@ -24,6 +24,7 @@ from pulselake.functions import (as_utc, one_per_id, order_key, since, time_wind
                                  utc_floor, utc_hour_of_day)
 from pulselake.operators.episodes import battery_drain_rate
 from pulselake.operators.telemetry import BLOOD_OXYGEN, HEART_RATE
+from pulselake.session import checkpoint_dir
 
 SEED = 7
 
@@ -32,6 +33,17 @@ def _in_range(c: str, low, high):
     return F.when(F.col(c).between(low, high), F.col(c))
 
 
+def _frozen(features: DataFrame) -> DataFrame:
+    """Checkpoint a feature table before fitting.
+
+    Model fitting passes over its input many times; without this every pass
+    would recompute the deduplication, aggregates and joins behind the
+    features.  A reliable checkpoint also survives lost executors.
+    """
+    checkpoint_dir(features.sparkSession)
+    return features.checkpoint()
+
+
 def _logistic_pipeline(features: list[str]) -> Pipeline:
     imputed = [f"{c}_imp" for c in features]
     return Pipeline(stages=[
@@ -74,7 +86,7 @@ def hypertension_risk_model(users: DataFrame, records: DataFrame) -> DataFrame:
     Labels come from the medical history only; features only from the
     user's own health records.
     """
-    data = hypertension_features(records).join(hypertension_labels(users), "user_id")
+    data = _frozen(hypertension_features(records).join(hypertension_labels(users), "user_id"))
     labelled = data.where(F.col("label").isNotNull()).withColumn("label", F.col("label").cast("double"))
     model = _logistic_pipeline(HYPERTENSION_FEATURES).fit(labelled)
     scored = model.transform(data.withColumn("label", F.col("label").cast("double")))
@@ -132,7 +144,7 @@ def device_offline_prediction(status: DataFrame, devices: DataFrame, now: dateti
     offline the next calendar day"; a logistic model scores each device's
     latest day.  Days after ``now`` (clock errors) are ignored.
     """
-    days = device_day_features(time_window(status, "timestamp", end=as_utc(now)), unique)
+    days = _frozen(device_day_features(time_window(status, "timestamp", end=as_utc(now)), unique))
     nxt = days.select("device_id", F.date_sub("day", 1).alias("day"), F.col("any_offline").alias("_next_offline"))
     train = (days.join(nxt, ["device_id", "day"])
              .withColumn("label", F.coalesce(F.col("_next_offline"), F.lit(0)).cast("double")))
@@ -174,7 +186,7 @@ def vitals_clustering(readings: DataFrame, records: DataFrame, users: DataFrame
                 .withColumn("patient_id", user_to_patient("user_id")))
     data = sensor.join(pressure, "patient_id", "full_outer")
     data = data.withColumn("patient_id", F.coalesce("patient_id", user_to_patient("user_id")))
-    data = data.where(F.col("patient_id").isNotNull())
+    data = _frozen(data.where(F.col("patient_id").isNotNull()))
     imputed = [f"{c}_imp" for c in PROFILE_FEATURES]
     pipeline = Pipeline(stages=[
         Imputer(inputCols=PROFILE_FEATURES, outputCols=imputed, strategy="median"),
