@@ -258,3 +258,21 @@ def test_one_key_forms_equal_the_full_answer_filtered(spark, sf001):
         total += clinical.patient_device_changes(t.device_status_log, t.health_monitor_device, t.users,
                                                  t.user_caregiver_mapping, "C001", mapping_id=row.mapping_id).count()
     assert total == changes.count()
+
+
+def test_as_of_join_on_a_hot_device_matches_brute_force(spark):
+    t = datetime(2026, 5, 1, tzinfo=timezone.utc)
+    status_rows = [(f"s{i:04d}", t + timedelta(minutes=13 * i), "D1", i % 100, ["online", None, "offline"][i % 3])
+                   for i in range(400)]
+    status_rows += [(f"q{i}", t + timedelta(hours=i), f"D{2 + i % 6}", 50, "online") for i in range(12)]
+    record_rows = [record(f"R{i:04d}", "U1", "D1", t=t + timedelta(minutes=29 * i - 5)) for i in range(150)]
+    record_rows += [record(f"X{i}", "U2", f"D{2 + i % 6}", t=t + timedelta(hours=i, minutes=30)) for i in range(12)]
+    status = frame(spark, schemas.DEVICE_STATUS_TS, status_rows)
+    got = {r.record_id: (r.battery_level, r.network_status, r.status_time)
+           for r in episodes.records_with_device_state(frame(spark, schemas.HEALTH_RECORD, record_rows), status).collect()}
+    want = {}
+    for rid, _, dev, *_rest, rt in record_rows:
+        before = [s for s in status_rows if s[2] == dev and s[1] <= rt]
+        last = max(before, key=lambda s: (s[1], s[0])) if before else None
+        want[rid] = (last[3], last[4], naive(last[1])) if last else (None, None, None)
+    assert got == want
