@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulselake.functions import one_per_id
-from pulselake.operators.sequences import prefix_max, with_previous, with_run_start
+from pulselake.operators.sequences import hot_keys, prefix_max, with_previous, with_run_start
 from pulselake.operators.telemetry import BLOOD_OXYGEN, LOW_SPO2_PERCENT
 
 OFFLINE = "offline"
@@ -59,12 +59,19 @@ SELECT _id, device_id, old_status, new_status, status_change_time FROM (
 """
 
 
+def _hot_once(docs: DataFrame, keys: list[str], bucket_seconds: int | None) -> DataFrame | None:
+    """Hot keys for two passes over the same rows, counted once (None when every key is split anyway)."""
+    return hot_keys(docs, keys) if bucket_seconds is None else None
+
+
 def _runs(docs: DataFrame, key: str, in_run: F.Column, bucket_seconds: int) -> DataFrame:
     """Label rows that are in a run with the (timestamp, _id) of the run's first row."""
     docs = docs.withColumn("_in", in_run)
-    docs = with_previous(docs, [key], "timestamp", ["_id"], ["_in"], bucket_seconds=bucket_seconds)
+    hot = _hot_once(docs, [key], bucket_seconds)
+    docs = with_previous(docs, [key], "timestamp", ["_id"], ["_in"], bucket_seconds=bucket_seconds, hot=hot)
     starts = F.col("_in") & ~F.coalesce(F.col("prev__in"), F.lit(False))
-    docs = with_run_start(docs, [key], "timestamp", ["_id"], starts, "_run", bucket_seconds=bucket_seconds)
+    docs = with_run_start(docs, [key], "timestamp", ["_id"], starts, "_run", bucket_seconds=bucket_seconds,
+                          hot=hot)
     return docs.where(F.col("_in"))
 
 
@@ -138,9 +145,12 @@ def device_battery_cycles(status: DataFrame, unique: bool = False,
     """
     docs = status.where(F.col("device_id").isNotNull() & F.col("battery_level").between(0, 100))
     docs = one_per_id(docs.select("_id", "timestamp", "device_id", "battery_level"), unique)
-    docs = with_previous(docs, ["device_id"], "timestamp", ["_id"], ["battery_level"], bucket_seconds=bucket_seconds)
+    hot = _hot_once(docs, ["device_id"], bucket_seconds)
+    docs = with_previous(docs, ["device_id"], "timestamp", ["_id"], ["battery_level"], bucket_seconds=bucket_seconds,
+                         hot=hot)
     starts = F.col("prev_battery_level").isNull() | (F.col("battery_level") > F.col("prev_battery_level"))
-    docs = with_run_start(docs, ["device_id"], "timestamp", ["_id"], starts, "_run", bucket_seconds=bucket_seconds)
+    docs = with_run_start(docs, ["device_id"], "timestamp", ["_id"], starts, "_run", bucket_seconds=bucket_seconds,
+                          hot=hot)
     cycles = (docs.groupBy("device_id", "_run")
               .agg(F.max("timestamp").alias("end_time"), F.max("battery_level").alias("start_level"),
                    F.min("battery_level").alias("end_level"), F.count(F.lit(1)).alias("doc_count")))
@@ -175,9 +185,12 @@ def device_handover_history(records: DataFrame, bucket_seconds: int | None = Non
     """
     recs = (records.where(F.col("device_id").isNotNull() & F.col("user_id").isNotNull())
             .select(F.col("record_id").alias("_id"), F.col("record_time").alias("timestamp"), "device_id", "user_id"))
-    recs = with_previous(recs, ["device_id"], "timestamp", ["_id"], ["user_id"], bucket_seconds=bucket_seconds)
+    hot = _hot_once(recs, ["device_id"], bucket_seconds)
+    recs = with_previous(recs, ["device_id"], "timestamp", ["_id"], ["user_id"], bucket_seconds=bucket_seconds,
+                         hot=hot)
     starts = F.col("prev_user_id").isNull() | (F.col("prev_user_id") != F.col("user_id"))
-    recs = with_run_start(recs, ["device_id"], "timestamp", ["_id"], starts, "_run", bucket_seconds=bucket_seconds)
+    recs = with_run_start(recs, ["device_id"], "timestamp", ["_id"], starts, "_run", bucket_seconds=bucket_seconds,
+                          hot=hot)
     return (recs.groupBy("device_id", "_run")
             .agg(F.max("user_id").alias("user_id"), F.max("timestamp").alias("last_record_time"),
                  F.count(F.lit(1)).alias("record_count"))
@@ -237,11 +250,13 @@ def sessions(docs: DataFrame, key: str, gap: timedelta = WEAR_GAP,
     ``docs`` needs ``_id``, ``timestamp`` and ``key``.  Returns key,
     session_start, session_end, doc_count.
     """
-    docs = with_previous(docs, [key], "timestamp", ["_id"], ["timestamp"], bucket_seconds=bucket_seconds)
+    hot = _hot_once(docs, [key], bucket_seconds)
+    docs = with_previous(docs, [key], "timestamp", ["_id"], ["timestamp"], bucket_seconds=bucket_seconds, hot=hot)
     gap_us = int(gap.total_seconds() * 1_000_000)
     starts = (F.col("prev_timestamp").isNull()
               | ((F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")) > F.lit(gap_us)))
-    docs = with_run_start(docs, [key], "timestamp", ["_id"], starts, "_run", bucket_seconds=bucket_seconds)
+    docs = with_run_start(docs, [key], "timestamp", ["_id"], starts, "_run", bucket_seconds=bucket_seconds,
+                          hot=hot)
     return (docs.groupBy(key, "_run")
             .agg(F.max("timestamp").alias("session_end"), F.count(F.lit(1)).alias("doc_count"))
             .select(key, F.col("_run.timestamp").alias("session_start"), "session_end", "doc_count"))

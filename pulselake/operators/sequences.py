@@ -49,19 +49,20 @@ def hot_keys(data: DataFrame, keys: list[str]) -> DataFrame:
 
 def prefix_max(df: DataFrame, keys: list[str], time_col: str, order: list[str | Column],
                value: Column, out: str, inclusive: bool = False,
-               bucket_seconds: int | None = None) -> DataFrame:
+               bucket_seconds: int | None = None, hot: DataFrame | None = None) -> DataFrame:
     """Add ``out``: the max of ``value`` over the same key's earlier rows in ``order``.
 
     ``order`` must start with ``time_col`` so buckets follow the order.  With
     ``inclusive`` the row itself counts.  ``value`` should be a struct whose
     leading fields are the ordering columns.  With ``bucket_seconds`` every
     key is split into buckets of that width; by default only hot keys are,
-    into hour buckets.
+    into hour buckets.  ``hot`` passes a ``hot_keys`` result computed once
+    for several passes over the same rows.
     """
     bucket, local_val, carry = "_pm_bucket", "_pm_local", "_pm_carry"
     data = df.withColumn("_pm_value", value)
     if bucket_seconds is None:
-        hot = F.broadcast(hot_keys(data, keys))
+        hot = F.broadcast(hot if hot is not None else hot_keys(data, keys))
         data = data.join(hot, keys, "left").withColumn("_hot", F.coalesce("_hot", F.lit(False)))
         width = DEFAULT_BUCKET_SECONDS
     else:
@@ -86,7 +87,7 @@ def prefix_max(df: DataFrame, keys: list[str], time_col: str, order: list[str |
 
 def with_previous(df: DataFrame, keys: list[str], time_col: str, tiebreak: list[str],
                   fields: list[str], prefix: str = "prev_",
-                  bucket_seconds: int | None = None) -> DataFrame:
+                  bucket_seconds: int | None = None, hot: DataFrame | None = None) -> DataFrame:
     """Add ``prev_<field>`` columns from the same key's previous row by (time, tiebreak...).
 
     Null where the row is its key's first.  Keys are compared with null-safe
@@ -96,7 +97,7 @@ def with_previous(df: DataFrame, keys: list[str], time_col: str, tiebreak: list[
     value = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_cols)],
                      *[F.col(c).alias(f"_f_{c}") for c in fields])
     out = prefix_max(df, keys, time_col, order_cols, value, "_prev", inclusive=False,
-                     bucket_seconds=bucket_seconds)
+                     bucket_seconds=bucket_seconds, hot=hot)
     for c in fields:
         out = out.withColumn(prefix + c, F.col("_prev").getField(f"_f_{c}"))
     return out.drop("_prev")
@@ -104,7 +105,7 @@ def with_previous(df: DataFrame, keys: list[str], time_col: str, tiebreak: list[
 
 def with_run_start(df: DataFrame, keys: list[str], time_col: str, tiebreak: list[str],
                    is_start: Column, out: str = "run_start",
-                   bucket_seconds: int | None = None) -> DataFrame:
+                   bucket_seconds: int | None = None, hot: DataFrame | None = None) -> DataFrame:
     """Label every row with the (time, tiebreak...) struct of the latest run-start row at or before it.
 
     ``is_start`` marks the first row of each run; rows before any start get null.
@@ -112,4 +113,4 @@ def with_run_start(df: DataFrame, keys: list[str], time_col: str, tiebreak: list
     order_cols = [time_col, *tiebreak]
     marker = F.when(is_start, F.struct(*[F.col(c).alias(c) for c in order_cols]))
     return prefix_max(df, keys, time_col, order_cols, marker, out, inclusive=True,
-                      bucket_seconds=bucket_seconds)
+                      bucket_seconds=bucket_seconds, hot=hot)
