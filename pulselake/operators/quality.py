@@ -71,7 +71,8 @@ WITH d AS (SELECT DISTINCT * FROM sensor_readings_ts),
 c AS (SELECT _id, "timestamp",
   patient_id IS NULL OR sensor_id IS NULL OR data_type IS NULL OR reading_value IS NULL AS missing_field,
   data_type IS NOT NULL AND data_type NOT IN ('heart_rate', 'blood_oxygen', 'temperature', 'steps') AS unknown_type,
-  (data_type = 'heart_rate' AND unit IS DISTINCT FROM 'bpm') OR (data_type = 'blood_oxygen' AND unit IS DISTINCT FROM '%')
+  (data_type = 'heart_rate' AND unit IS DISTINCT FROM 'bpm')
+    OR (data_type = 'blood_oxygen' AND unit IS DISTINCT FROM '%')
     OR (data_type = 'temperature' AND unit IS DISTINCT FROM 'C')
     OR (data_type = 'steps' AND unit IS DISTINCT FROM 'count') AS unit_mismatch,
   (data_type = 'heart_rate' AND reading_value NOT BETWEEN 20 AND 250)
