@@ -272,12 +272,12 @@ def wear_sessions(readings: DataFrame, unique: bool = False, gap: timedelta = WE
 
 WEAR_SESSIONS_SQL = f"""
 WITH d AS (
-  SELECT patient_id, "timestamp" AS ts,
+  SELECT patient_id, _id, "timestamp" AS ts,
          lag("timestamp") OVER (PARTITION BY patient_id ORDER BY "timestamp", _id) AS pts
   FROM {_DOCS_SENSOR} x WHERE patient_id IS NOT NULL),
 g AS (
   SELECT *, SUM(CASE WHEN pts IS NULL OR epoch_us(ts) - epoch_us(pts) > 600000000 THEN 1 ELSE 0 END)
-            OVER (PARTITION BY patient_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sno
+            OVER (PARTITION BY patient_id ORDER BY ts, _id ROWS UNBOUNDED PRECEDING) AS sno
   FROM d)
 SELECT patient_id, MIN(ts) AS session_start, MAX(ts) AS session_end, COUNT(*) AS doc_count
 FROM g GROUP BY patient_id, sno
