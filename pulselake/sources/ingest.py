@@ -230,7 +230,16 @@ def merge_device_state(spark: SparkSession, devices: DataFrame, status: DataFram
     merged = (merged.join(current.select("device_id", F.col("status_time").alias("_old_time")), "device_id", "left")
               .withColumn("status_time", F.coalesce("status_time", "_old_time")).drop("_old_time")
               .select(*current.columns))
-    changed = merged.exceptAll(current).unionByName(current.exceptAll(merged)).select(bucket).distinct()
+    # device_id is unique on both sides, so one full outer join finds every changed, new or removed row.
+    new = merged.select(*[F.col(c).alias(f"_n_{c}") for c in merged.columns])
+    old = current.select(*[F.col(c).alias(f"_o_{c}") for c in current.columns])
+    same = F.lit(True)
+    for c in current.columns:
+        same = same & F.col(f"_n_{c}").eqNullSafe(F.col(f"_o_{c}"))
+    changed = (new.join(old, F.col("_n_device_id") == F.col("_o_device_id"), "full_outer").where(~same)
+               .select(F.pmod(F.xxhash64(F.coalesce("_n_device_id", "_o_device_id")), F.lit(buckets))
+                       .cast("int").alias("bucket"))
+               .distinct())
     rewrite = merged.select("*", bucket).join(changed, "bucket", "left_semi").checkpoint()
     if not rewrite.isEmpty():
         (rewrite.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
