@@ -47,13 +47,21 @@ def _small_star(edges: DataFrame) -> DataFrame:
                       .unionByName(linked.select(F.col("m").alias("lo"), F.col("n").alias("hi"))))
 
 
+def _same_edges(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two distinct edge lists are equal: one full outer join, looking for an unmatched edge."""
+    left = a.withColumn("_a", F.lit(True))
+    right = b.withColumn("_b", F.lit(True))
+    unmatched = left.join(right, ["lo", "hi"], "full_outer").where(F.col("_a").isNull() | F.col("_b").isNull())
+    return unmatched.isEmpty()
+
+
 def component_labels(spark: SparkSession, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Map every node of an undirected edge list (columns lo, hi) to the smallest node of its component."""
     checkpoint_dir(spark)
     current = _canonical(edges).checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        if nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty():
+        if _same_edges(current, nxt):
             current = nxt
             break
         current = nxt
