@@ -16,7 +16,8 @@ time buckets and computes in two levels:
    of all earlier buckets forward; it is joined back on (key, bucket).
 
 A key is hot when it holds more rows than a fair share of one shuffle
-partition (total rows / ``spark.sql.shuffle.partitions``).  There can be at
+partition (total rows / the initial shuffle partition count: adaptive
+execution's ``initialPartitionNum`` if set, else ``spark.sql.shuffle.partitions``).  There can be at
 most that many hot keys, so their list has a proven size bound and is
 broadcast.  Other keys keep a single bucket: one shuffle, no carry.  Passing
 ``bucket_seconds`` explicitly splits every key.
@@ -41,7 +42,9 @@ DEFAULT_BUCKET_SECONDS = 3600
 
 def hot_keys(data: DataFrame, keys: list[str]) -> DataFrame:
     """Keys holding more than total rows / shuffle partitions, with ``_hot`` = true (at most that many rows)."""
-    partitions = int(data.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    conf = data.sparkSession.conf
+    partitions = int(conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+                     or conf.get("spark.sql.shuffle.partitions"))
     counts = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n")).scalar()
     return counts.where(F.col("_n") * F.lit(partitions) > total).select(*keys, F.lit(True).alias("_hot"))
