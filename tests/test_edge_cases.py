@@ -115,7 +115,8 @@ def reading(_id, t, value, dtype="heart_rate", patient="PAT_001"):
 
 def test_minute_mean_skips_null_values_and_counts_documents_once(spark):
     t = datetime(2026, 5, 1, 10, 0, 5, tzinfo=timezone.utc)
-    rows = [reading("a", t, 80.0), reading("b", t + timedelta(seconds=10), 90.0), reading("b", t + timedelta(seconds=10), 90.0),
+    later = t + timedelta(seconds=10)
+    rows = [reading("a", t, 80.0), reading("b", later, 90.0), reading("b", later, 90.0),
             reading("c", t + timedelta(seconds=20), None), reading("d", t, 70.0, dtype="Heart_Rate")]
     out = telemetry.minutely_heart_rate(frame(spark, schemas.SENSOR_READINGS_TS, rows), "PAT_001").collect()
     assert [(r.minute, r.avg_hr, r.data_count) for r in out] == [(datetime(2026, 5, 1, 10, 0), 85.0, 2)]
@@ -140,7 +141,8 @@ def test_low_spo2_threshold_is_strict(spark):
 def test_status_distribution_counts_documents_and_lists_five_devices(spark):
     t = datetime(2026, 5, 1, tzinfo=timezone.utc)
     rows = [(f"x{d}{k}", t + timedelta(minutes=k), f"D00{d}", 50, "online") for d in range(1, 8) for k in range(2)]
-    rows += [("m1", t, "D001", 50, "maintenance"), ("o1", t, "D001", 50, "Online"), ("x11", t + timedelta(minutes=1), "D001", 50, "online")]
+    rows += [("m1", t, "D001", 50, "maintenance"), ("o1", t, "D001", 50, "Online"),
+             ("x11", t + timedelta(minutes=1), "D001", 50, "online")]
     out = telemetry.network_status_distribution(frame(spark, schemas.DEVICE_STATUS_TS, rows)).collect()
     assert [(r.network_status, r.device_count, r.affected_devices) for r in out] == [
         ("online", 14, ["D001", "D002", "D003", "D004", "D005"])]
@@ -172,7 +174,8 @@ def test_runs_and_sessions_cross_bucket_boundaries(spark):
             ("e", t + timedelta(hours=4), "D1", 50, "offline")]
     out = episodes.device_offline_episodes(frame(spark, schemas.DEVICE_STATUS_TS, rows), bucket_seconds=600).collect()
     assert sorted((r.start_id, r.doc_count) for r in out) == [("a", 3), ("e", 1)]
-    readings = [reading(i, t + timedelta(minutes=m), 70.0) for i, m in [("r1", 0), ("r2", 10), ("r3", 20), ("r4", 31), ("r5", 40)]]
+    minutes = [("r1", 0), ("r2", 10), ("r3", 20), ("r4", 31), ("r5", 40)]
+    readings = [reading(i, t + timedelta(minutes=m), 70.0) for i, m in minutes]
     sess = episodes.wear_sessions(frame(spark, schemas.SENSOR_READINGS_TS, readings), bucket_seconds=300).collect()
     assert sorted((r.session_start, r.doc_count) for r in sess) == [(naive(t), 3), (naive(t + timedelta(minutes=31)), 2)]
 
@@ -189,7 +192,8 @@ def test_id_formats(spark):
 
 def test_as_of_join_takes_status_at_the_same_instant(spark):
     t = datetime(2026, 5, 1, 12, tzinfo=timezone.utc)
-    recs = frame(spark, schemas.HEALTH_RECORD, [record("R1", "U1", "D1", t=t), record("R2", "U1", "D1", t=t - timedelta(days=1)),
+    recs = frame(spark, schemas.HEALTH_RECORD, [record("R1", "U1", "D1", t=t),
+                                               record("R2", "U1", "D1", t=t - timedelta(days=1)),
                                                record("R3", "U1", "D2", t=t)])
     status = frame(spark, schemas.DEVICE_STATUS_TS, [("s1", t - timedelta(hours=5), "D1", 10, "online"),
                                                      ("s2", t, "D1", 20, None), ("s0", t, "D1", 30, "offline"),
