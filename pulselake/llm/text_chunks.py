@@ -22,14 +22,16 @@ class ChunkEncoder:
     """Encode texts chunk by chunk with a bounded cache.
 
     ``encode_many`` maps a list of strings to their IDs as little-endian
-    unsigned 32-bit bytes.  The cache is emptied when it holds ``max_entries``
-    chunks; that bounds its memory and never changes a result.
+    unsigned 32-bit bytes.  Once the cache holds ``max_entries`` chunks, those not
+    used since it last filled up are forgotten; that bounds its memory and never
+    changes a result.
     """
 
     def __init__(self, encode_many: Callable[[list[str]], list[bytes]], max_entries: int = 300_000):
         self._encode_many = encode_many
         self._max_entries = max_entries
         self._after_blank: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
         """IDs of one text; null counts as empty."""
@@ -41,15 +43,16 @@ class ChunkEncoder:
         else:
             head, *rest = text.split(" ")
         known = self._after_blank
-        try:
-            tail = b"".join(map(known.__getitem__, rest))
-        except KeyError:
-            self._learn(rest)
-            tail = b"".join(map(self._after_blank.__getitem__, rest))
-        return (self._encode_many([head])[0] if head else b"") + tail
-
-    def _learn(self, chunks: list[str]) -> None:
+        if missing := {chunk for chunk in rest if chunk not in known}:
+            known = self._learn(missing, rest)
+        return (self._encode_many([head])[0] if head else b"") + b"".join(map(known.__getitem__, rest))
+
+    def _learn(self, missing: set[str], chunks: list[str]) -> dict[str, bytes]:
+        """Add missing chunks to the cache and return it."""
         if len(self._after_blank) > self._max_entries:
-            self._after_blank = {}
-        new = [chunk for chunk in set(chunks) if chunk not in self._after_blank]
-        self._after_blank.update(zip(new, self._encode_many([f" {chunk}" for chunk in new])))
+            self._older, self._after_blank, missing = self._after_blank, {}, set(chunks)
+        known, older = self._after_blank, self._older
+        new = [chunk for chunk in missing if chunk not in older]
+        known.update((chunk, older[chunk]) for chunk in missing if chunk in older)
+        known.update(zip(new, self._encode_many([f" {chunk}" for chunk in new])))
+        return known
