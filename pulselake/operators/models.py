@@ -199,19 +199,19 @@ def vitals_clustering(readings: DataFrame, records: DataFrame, users: DataFrame
             .select("patient_id", "user_id", F.col("profile").cast("int").alias("profile"), *PROFILE_FEATURES))
 
 
-def heart_rate_forecast(readings: DataFrame, now: datetime | str | None = None, history_days: int = 7,
+def heart_rate_forecast(readings: DataFrame, now: datetime | str | None = None,
                         unique: bool = False) -> DataFrame:
     """Forecast each patient's hourly mean heart rate for the 24 hours from ``now``.
 
     Seasonal profile: for each hour of day, the mean of the patient's hourly
-    means over the last ``history_days`` days, shifted by the patient's recent
-    level (last day's mean minus the window mean); hours without history use
-    the patient's window mean.
+    means over all history before ``now``, shifted by the patient's recent level
+    (last day's mean minus the overall mean); hours without history use the
+    patient's overall mean.  Every patient with a plausible reading before
+    ``now`` gets 24 rows.
     """
     start = as_utc(now)
-    window = timedelta(days=history_days)
-    recent = time_window(readings, "timestamp", start - window, start)
-    docs = one_per_id(recent.where(F.col("patient_id").isNotNull() & (F.col("data_type") == HEART_RATE)
+    past = readings.where(F.col("timestamp") < F.lit(start))
+    docs = one_per_id(past.where(F.col("patient_id").isNotNull() & (F.col("data_type") == HEART_RATE)
                                    & F.col("reading_value").between(20, 250))
                       .select("_id", "timestamp", "patient_id", "reading_value"), unique)
     hourly = (docs.groupBy("patient_id", utc_floor("timestamp", "hour").alias("hour"))

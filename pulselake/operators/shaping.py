@@ -31,13 +31,18 @@ def flatten(df: DataFrame, sep: str = ".") -> DataFrame:
     return df.select(*cols)
 
 
+# A date, alone or with a time of day, and an offset if any.
+ISO_TIMESTAMP = r"^\s*\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}([.]\d+)?)?\s*(Z|[+-]\d{2}(:?\d{2})?)?)?\s*$"
+
+
 def coerce_timestamps(df: DataFrame, columns: list[str] | None = None, fmt: str | None = None) -> DataFrame:
     """Turn text columns into timestamps when every non-null value parses; leave the others unchanged.
 
-    One aggregate counts the values of each candidate column that fail to
-    parse (``try_to_timestamp`` gives null instead of raising), then one
-    ``select`` converts the columns with no failure.  ``fmt`` is a datetime
-    pattern; by default ISO-8601 forms are accepted.
+    One aggregate counts each candidate column's values and those that parse
+    (``try_to_timestamp`` gives null instead of raising), then one ``select``
+    converts the columns where all do.  ``fmt`` is a datetime
+    pattern; by default only ISO-8601 dates and times are accepted.  Columns
+    without any value stay text.
     """
     text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     candidates = [c for c in (columns or text_cols) if c in text_cols]
@@ -45,11 +50,13 @@ def coerce_timestamps(df: DataFrame, columns: list[str] | None = None, fmt: str
         return df
 
     def parse(c: str):
-        return F.try_to_timestamp(F.col(c), F.lit(fmt)) if fmt else F.try_to_timestamp(F.col(c))
+        if fmt:
+            return F.try_to_timestamp(F.col(c), F.lit(fmt))
+        return F.when(F.col(c).rlike(ISO_TIMESTAMP), F.try_to_timestamp(F.col(c)))
 
-    failures = df.agg(*[F.count(F.when(F.col(c).isNotNull() & parse(c).isNull(), 1)).alias(c)
-                        for c in candidates]).first()
-    convert = {c for c in candidates if failures[c] == 0}
+    counts = df.agg(*[F.struct(F.count(F.col(c)).alias("values"), F.count(parse(c)).alias("parsed")).alias(c)
+                      for c in candidates]).first()
+    convert = {c for c in candidates if counts[c].parsed == counts[c].values > 0}
     return df.select(*[parse(c).alias(c) if c in convert else F.col(c) for c in df.columns])
 
 
@@ -92,7 +99,7 @@ def mean_pivot(df: DataFrame, rows: str, cols: str, values: str, col_values: lis
     keep = [c for c in value_cols if non_empty[c] > 0]
     out = wide.select(rows, *[F.col(f"`{c}`") for c in keep])
     if keep:
-        out = out.where(F.greatest(*[F.col(f"`{c}`").isNotNull() for c in keep]))
+        out = out.where(F.coalesce(*[F.col(f"`{c}`") for c in keep]).isNotNull())
     return out.orderBy(rows)
 
 

@@ -6,6 +6,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from pulselake.operators import models
+from pulselake.operators.models import heart_rate_forecast
 from pulselake.plans import models as PM
 from pulselake.sources import tables
 
@@ -77,3 +78,11 @@ def test_heart_rate_forecast_backtest_error(spark, sf001):
     err = joined.agg(F.avg(F.abs(F.col("predicted_heart_rate") - F.col("actual")))).first()[0]
     assert joined.count() > 0
     assert err < 25
+
+
+def test_heart_rate_forecast_covers_patients_without_recent_readings(spark):
+    old, now = datetime(2026, 3, 2, tzinfo=timezone.utc), datetime(2026, 5, 31, tzinfo=timezone.utc)
+    rows = [("a", old, "PAT_1", "heart_rate", 70.0), ("b", now - timedelta(hours=1), "PAT_2", "heart_rate", 80.0)]
+    readings = spark.createDataFrame(rows, "_id string, timestamp timestamp, patient_id string, data_type string, reading_value double")
+    rows = heart_rate_forecast(readings, now=now).collect()
+    assert len(rows) == 48 and {(r.patient_id, r.predicted_heart_rate) for r in rows} == {("PAT_1", 70.0), ("PAT_2", 80.0)}

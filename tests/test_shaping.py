@@ -59,3 +59,16 @@ def test_line_series_orders_by_series_then_x(spark):
     df = spark.createDataFrame([("d2", 2, 1.0), ("d1", 3, 2.0), ("d1", 1, 3.0)], "dev string, x int, y double")
     assert [tuple(r) for r in shaping.line_series(df, "x", "y", "dev").collect()] == [
         ("d1", 1, 3.0), ("d1", 3, 2.0), ("d2", 2, 1.0)]
+
+
+def test_coerce_timestamps_leaves_empty_columns_and_other_forms_as_text(spark):
+    rows = [("2024", "12:30", None, "2026-03-02T10:00:00Z", "2026-03-02"), ("123456", None, None, "2026-03-02 11:00:00.5", None)]
+    df = spark.createDataFrame(rows, "year string, clock string, nothing string, moment string, day string")
+    kinds = dict(shaping.coerce_timestamps(df).dtypes)
+    assert kinds == {"year": "string", "clock": "string", "nothing": "string", "moment": "timestamp", "day": "timestamp"}
+    assert set(dict(shaping.coerce_timestamps(df.limit(0)).dtypes).values()) == {"string"}
+
+
+def test_mean_pivot_with_one_column(spark):
+    df = spark.createDataFrame([("a", "x", 1.0), ("a", "x", 3.0), ("b", "x", None)], "r string, c string, v double")
+    assert [tuple(row) for row in shaping.mean_pivot(df, "r", "c", "v").collect()] == [("a", 2.0)]
