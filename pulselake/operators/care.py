@@ -12,12 +12,14 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulselake.functions import format_id, id_number, one_per_id, order_key, patient_to_user, since
+from pulselake.functions import as_utc, format_id, id_number, one_per_id, order_key, patient_to_user, since
 from pulselake.functions import user_to_patient, utc_date
 from pulselake.operators.clinical import DAYS_7, HOURS_24, HYPERTENSIVE_SYSTOLIC
+from pulselake.operators.quality import EARLIEST_VALID_TIME
+from pulselake.operators.sequences import prefix_max
 from pulselake.operators.telemetry import BLOOD_OXYGEN, HEART_RATE, LOW_SPO2_PERCENT, low_spo2_counts
 
 _NOW_SQL = "TIMESTAMPTZ '2026-05-31 00:00:00+00'"
@@ -129,6 +131,146 @@ WHERE regexp_full_match(a.patient_id, 'PAT_[0-9]+') AND m.caregiver_id IS NOT NU
 """
 
 
+def _low_spo2_documents(readings: DataFrame, unique: bool, threshold: float) -> DataFrame:
+    """Low blood-oxygen documents of patients that are clinical users: user_id and timestamp."""
+    low = readings.where((F.col("data_type") == BLOOD_OXYGEN) & (F.col("reading_value") < threshold))
+    docs = one_per_id(low.select("_id", "timestamp", "patient_id"), unique)
+    return docs.select(patient_to_user("patient_id").alias("user_id"), "timestamp").where(F.col("user_id").isNotNull())
+
+
+def _care_pairs(mappings: DataFrame) -> DataFrame:
+    return (mappings.where(F.col("caregiver_id").isNotNull() & F.col("user_id").isNotNull())
+            .select("caregiver_id", "user_id").distinct())
+
+
+def caregiver_daily_workload(caregivers: DataFrame, mappings: DataFrame, notifications: DataFrame,
+                             readings: DataFrame, unique: bool = False,
+                             threshold: float = LOW_SPO2_PERCENT) -> DataFrame:
+    """Per caregiver and day: patients mapped, unread notifications received, low blood-oxygen alerts routed.
+
+    Every caregiver named in any of the tables has a row for every day on
+    which some caregiver had work, so idle caregivers show up with zeros.
+    Alerts are counted per patient and day before they meet the mappings.
+    """
+    pairs = _care_pairs(mappings)
+    unread = (notifications.where(F.col("caregiver_id").isNotNull() & (F.col("read_status") == "unread")
+                                  & F.col("send_time").isNotNull())
+              .groupBy("caregiver_id", utc_date("send_time").alias("day"))
+              .agg(F.count(F.lit(1)).alias("unread_count")).withColumn("alert_count", F.lit(0)))
+    alerts = (_low_spo2_documents(readings, unique, threshold)
+              .groupBy("user_id", utc_date("timestamp").alias("day")).agg(F.count(F.lit(1)).alias("alert_count"))
+              .join(pairs, "user_id").select("caregiver_id", "day", F.lit(0).alias("unread_count"), "alert_count"))
+    work = (unread.unionByName(alerts).groupBy("caregiver_id", "day")
+            .agg(F.sum("unread_count").alias("unread_count"), F.sum("alert_count").alias("alert_count")))
+    # The calendar bounds this array: one entry per day, however many documents a day has.
+    days = work.agg(F.collect_set("day")).scalar()
+    named = (caregivers.select("caregiver_id").union(mappings.select("caregiver_id"))
+             .union(notifications.select("caregiver_id")).where(F.col("caregiver_id").isNotNull()).distinct())
+    patients = pairs.groupBy("caregiver_id").agg(F.count(F.lit(1)).alias("patient_count"))
+    roster = (named.join(caregivers.select("caregiver_id", "caregiver_name", "organisation"), "caregiver_id", "left")
+              .join(patients, "caregiver_id", "left").withColumn("day", F.explode(days)))
+    counts = [F.coalesce(name, F.lit(0)).alias(name) for name in ("patient_count", "unread_count", "alert_count")]
+    return (roster.join(work, ["caregiver_id", "day"], "left")
+            .select("caregiver_id", "caregiver_name", "organisation", "day", *counts))
+
+
+CAREGIVER_DAILY_WORKLOAD_SQL = f"""
+WITH p AS (SELECT DISTINCT caregiver_id, user_id FROM user_caregiver_mapping
+           WHERE caregiver_id IS NOT NULL AND user_id IS NOT NULL),
+u AS (SELECT caregiver_id, CAST(timezone('UTC', send_time) AS DATE) AS day, COUNT(*) AS n FROM notification
+      WHERE read_status = 'unread' AND caregiver_id IS NOT NULL AND send_time IS NOT NULL GROUP BY ALL),
+a AS (SELECT p.caregiver_id, CAST(timezone('UTC', d."timestamp") AS DATE) AS day, COUNT(*) AS n
+      FROM {_DOCS_SENSOR} d JOIN p ON d.patient_id = 'PAT_' || substr(p.user_id, 2)
+      WHERE d.data_type = 'blood_oxygen' AND d.reading_value < 92 AND regexp_full_match(p.user_id, 'U[0-9]+')
+      GROUP BY ALL),
+c AS (SELECT caregiver_id FROM caregivers UNION SELECT caregiver_id FROM user_caregiver_mapping
+      UNION SELECT caregiver_id FROM notification),
+days AS (SELECT day FROM u UNION SELECT day FROM a)
+SELECT c.caregiver_id, k.caregiver_name, k.organisation, days.day,
+       (SELECT COUNT(*) FROM p WHERE p.caregiver_id = c.caregiver_id) AS patient_count,
+       coalesce(u.n, 0) AS unread_count, coalesce(a.n, 0) AS alert_count
+FROM c CROSS JOIN days LEFT JOIN caregivers k ON k.caregiver_id = c.caregiver_id
+LEFT JOIN u ON u.caregiver_id = c.caregiver_id AND u.day = days.day
+LEFT JOIN a ON a.caregiver_id = c.caregiver_id AND a.day = days.day
+WHERE c.caregiver_id IS NOT NULL
+"""
+
+
+def _weighted_median(values: DataFrame, key: str, value: str, weight: str) -> DataFrame:
+    """Exact median of ``value`` per ``key``, each value counted ``weight`` times; columns key and ``median``.
+
+    Counts per minute of waiting find the minute that holds the middle; only
+    the values of that minute are then ordered, so a key with a large share of
+    all rows never meets in one task.
+    """
+    minute = F.floor(F.col(value) / 60_000_000).alias("_minute")
+    per_minute = values.groupBy(key, minute).agg(F.sum(weight).alias("_n"))
+    by_key = Window.partitionBy(key)
+    so_far = by_key.orderBy("_minute").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = per_minute.select(key, "_minute", "_n", F.sum("_n").over(so_far).alias("_end"),
+                               F.sum("_n").over(by_key).alias("_total"))
+    low, high = F.floor((F.col("_total") - 1) / 2), F.floor(F.col("_total") / 2)
+    start = F.col("_end") - F.col("_n")
+    middle = (ranked.where(((start <= low) & (low < F.col("_end"))) | ((start <= high) & (high < F.col("_end"))))
+              .select(key, "_minute", start.alias("_start"), low.alias("_low"), high.alias("_high")))
+    exact = values.groupBy(key, minute, value).agg(F.sum(weight).alias("_n")).join(middle, [key, "_minute"])
+    inside = Window.partitionBy(key, "_minute").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    exact = exact.withColumn("_end", F.col("_start") + F.sum("_n").over(inside))
+    at = [F.min(F.when(F.col("_end") > F.col(rank), F.col(value))) for rank in ("_low", "_high")]
+    return exact.groupBy(key).agg(((at[0] + at[1]) / 2).alias("median"))
+
+
+def notification_response_time(readings: DataFrame, mappings: DataFrame, notifications: DataFrame,
+                               reads: DataFrame, now: datetime | str | None = None, unique: bool = False,
+                               threshold: float = LOW_SPO2_PERCENT) -> DataFrame:
+    """Per caregiver: how long after a patient's low blood-oxygen alert they next opened any notification.
+
+    Alerts from 2026 to ``now`` count; others come from wrong clocks.  Alerts
+    and reads of a caregiver form one time line, and walking it backwards the
+    latest read so far is the next one after an alert, so no alert is paired
+    with all reads.
+    """
+    alerts = (_low_spo2_documents(readings, unique, threshold)
+              .where(F.col("timestamp").between(F.lit(EARLIEST_VALID_TIME), F.lit(as_utc(now))))
+              .groupBy("user_id", "timestamp").agg(F.count(F.lit(1)).alias("_alerts"))
+              .join(_care_pairs(mappings), "user_id")
+              .groupBy("caregiver_id", "timestamp").agg(F.sum("_alerts").alias("_alerts")))
+    opened = (notifications.where(F.col("caregiver_id").isNotNull()).select("notification_id", "caregiver_id")
+              .join(reads.where(F.col("read_time").isNotNull()), "notification_id")
+              .select("caregiver_id", F.col("read_time").alias("timestamp")).distinct()
+              .withColumn("_alerts", F.lit(0).cast("long")))
+    line = opened.unionByName(alerts).withColumn("_back", F.timestamp_micros(-F.unix_micros("timestamp")))
+    read = F.when(F.col("_alerts") == 0, F.struct("_back", "timestamp"))
+    waits = (prefix_max(line, ["caregiver_id"], "_back", ["_back", "_alerts"], read, "_read", inclusive=True)
+             .where(F.col("_alerts") > 0)
+             .select("caregiver_id", "_alerts",
+                     (F.unix_micros("_read.timestamp") - F.unix_micros("timestamp")).alias("_wait")))
+    answered = F.when(F.col("_wait").isNotNull(), F.col("_alerts"))
+    totals = (waits.groupBy("caregiver_id")
+              .agg(F.sum("_alerts").alias("alert_count"), F.coalesce(F.sum(answered), F.lit(0)).alias("answered_count"),
+                   (F.sum(answered * F.col("_wait").cast("double")) / F.sum(answered) / 1e6).alias("mean_response_s")))
+    medians = _weighted_median(waits.where(F.col("_wait").isNotNull()), "caregiver_id", "_wait", "_alerts")
+    return (totals.join(medians, "caregiver_id", "left")
+            .select("caregiver_id", "alert_count", "answered_count", "mean_response_s",
+                    (F.col("median") / 1e6).alias("median_response_s")))
+
+
+NOTIFICATION_RESPONSE_TIME_SQL = f"""
+WITH p AS (SELECT DISTINCT caregiver_id, user_id FROM user_caregiver_mapping WHERE caregiver_id IS NOT NULL),
+a AS (SELECT p.caregiver_id, d."timestamp" AS t
+      FROM {_DOCS_SENSOR} d JOIN p ON p.user_id = 'U' || substr(d.patient_id, 5)
+      WHERE d.data_type = 'blood_oxygen' AND d.reading_value < 92 AND regexp_full_match(d.patient_id, 'PAT_[0-9]+')
+        AND d."timestamp" BETWEEN TIMESTAMPTZ '2026-01-01 00:00:00+00' AND {_NOW_SQL}),
+r AS (SELECT DISTINCT n.caregiver_id, x.read_time FROM notification n JOIN notification_read x USING (notification_id)
+      WHERE x.read_time IS NOT NULL AND n.caregiver_id IS NOT NULL),
+w AS (SELECT a.caregiver_id, (epoch_us(r.read_time) - epoch_us(a.t)) / 1000000.0 AS s
+      FROM a ASOF LEFT JOIN r ON a.caregiver_id = r.caregiver_id AND a.t <= r.read_time)
+SELECT caregiver_id, COUNT(*) AS alert_count, COUNT(s) AS answered_count, AVG(s) AS mean_response_s,
+       quantile_cont(s, 0.5) AS median_response_s
+FROM w GROUP BY caregiver_id
+"""
+
+
 def doctor_spo2_alerts(readings: DataFrame, users: DataFrame, doctor_id: str = "Doc001", unique: bool = False,
                        threshold: float = LOW_SPO2_PERCENT) -> DataFrame:
     """Low blood-oxygen alert counts for one doctor's patients, with their names, most alerts first."""

@@ -9,12 +9,13 @@ row per task.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulselake.functions import one_per_id
+from pulselake.functions import as_utc, one_per_id, order_key, utc_date
+from pulselake.operators.quality import EARLIEST_VALID_TIME
 from pulselake.operators.sequences import hot_keys, prefix_max, with_previous, with_run_start
 from pulselake.operators.telemetry import BLOOD_OXYGEN, LOW_SPO2_PERCENT
 
@@ -23,6 +24,12 @@ OFFLINE = "offline"
 WEAR_GAP = timedelta(minutes=10)
 # A pause longer than this between a sensor's readings is a data gap.
 READING_GAP = timedelta(hours=1)
+# A battery level this many points above the previous report means a recharge.
+RECHARGE_RISE = 10
+# A device silent for longer may have been recharged meanwhile, so its cycle ends.
+CYCLE_SILENCE = timedelta(hours=24)
+# A worn battery drains this many times as fast as the device's earlier cycles.
+WORN_DRAIN_RATIO = 1.25
 
 _DOCS_SENSOR = "(SELECT DISTINCT * FROM sensor_readings_ts)"
 _DOCS_STATUS = "(SELECT DISTINCT * FROM device_status_ts)"
@@ -134,27 +141,34 @@ FROM d WHERE b < pb AND ts > pts GROUP BY device_id
 """
 
 
-def device_battery_cycles(status: DataFrame, unique: bool = False,
+def device_battery_cycles(status: DataFrame, now: datetime | str | None = None, unique: bool = False,
                           bucket_seconds: int | None = None) -> DataFrame:
-    """Discharge cycles per device: maximal runs of reports whose battery never rises, with a real drop.
-
-    Reports with a battery between 0 and 100 count, ordered by (timestamp,
-    _id); a report whose level is above the previous one (a recharge) starts
-    a new run.  One row per run that drops: start_id, device_id, start_time,
-    end_time, start_level, end_level, depth (percentage points), doc_count.
+    """Discharge cycles per device: from one recharge or long silence to the next, with a real drop.
+
+    Reports with a battery between 0 and 100 and a time from 2026 to ``now``
+    count (others come from wrong clocks), ordered by (timestamp, _id).  A new
+    cycle starts where the level rises by more than ``RECHARGE_RISE`` points or
+    a device was silent for more than ``CYCLE_SILENCE``.  One row per cycle
+    that drops over some time: start_id, device_id, start_time, end_time,
+    start_level, end_level, depth (percentage points), doc_count.
     """
-    docs = status.where(F.col("device_id").isNotNull() & F.col("battery_level").between(0, 100))
+    docs = status.where(F.col("device_id").isNotNull() & F.col("battery_level").between(0, 100)
+                        & F.col("timestamp").between(F.lit(EARLIEST_VALID_TIME), F.lit(as_utc(now))))
     docs = one_per_id(docs.select("_id", "timestamp", "device_id", "battery_level"), unique)
     hot = _hot_once(docs, ["device_id"], bucket_seconds)
-    docs = with_previous(docs, ["device_id"], "timestamp", ["_id"], ["battery_level"], bucket_seconds=bucket_seconds,
-                         hot=hot)
-    starts = F.col("prev_battery_level").isNull() | (F.col("battery_level") > F.col("prev_battery_level"))
+    docs = with_previous(docs, ["device_id"], "timestamp", ["_id"], ["battery_level", "timestamp"],
+                         bucket_seconds=bucket_seconds, hot=hot)
+    silence_us = int(CYCLE_SILENCE.total_seconds() * 1_000_000)
+    starts = (F.col("prev_timestamp").isNull()
+              | (F.col("battery_level") - F.col("prev_battery_level") > RECHARGE_RISE)
+              | (F.unix_micros("timestamp") - F.unix_micros("prev_timestamp") > silence_us))
     docs = with_run_start(docs, ["device_id"], "timestamp", ["_id"], starts, "_run", bucket_seconds=bucket_seconds,
                           hot=hot)
+    order = order_key("timestamp", "_id")
     cycles = (docs.groupBy("device_id", "_run")
-              .agg(F.max("timestamp").alias("end_time"), F.max("battery_level").alias("start_level"),
-                   F.min("battery_level").alias("end_level"), F.count(F.lit(1)).alias("doc_count")))
-    return (cycles.where(F.col("start_level") > F.col("end_level"))
+              .agg(F.max("timestamp").alias("end_time"), F.min_by("battery_level", order).alias("start_level"),
+                   F.max_by("battery_level", order).alias("end_level"), F.count(F.lit(1)).alias("doc_count")))
+    return (cycles.where((F.col("start_level") > F.col("end_level")) & (F.col("end_time") > F.col("_run.timestamp")))
             .select(F.col("_run._id").alias("start_id"), "device_id", F.col("_run.timestamp").alias("start_time"),
                     "end_time", "start_level", "end_level",
                     (F.col("start_level") - F.col("end_level")).alias("depth"), "doc_count"))
@@ -163,27 +177,62 @@ def device_battery_cycles(status: DataFrame, unique: bool = False,
 DEVICE_BATTERY_CYCLES_SQL = f"""
 WITH d AS (
   SELECT _id, device_id, "timestamp" AS ts, battery_level AS b,
-         lag(battery_level) OVER (PARTITION BY device_id ORDER BY "timestamp", _id) AS pb
-  FROM {_DOCS_STATUS} x WHERE device_id IS NOT NULL AND battery_level BETWEEN 0 AND 100),
+         lag(battery_level) OVER (PARTITION BY device_id ORDER BY "timestamp", _id) AS pb,
+         lag("timestamp") OVER (PARTITION BY device_id ORDER BY "timestamp", _id) AS pts
+  FROM {_DOCS_STATUS} x WHERE device_id IS NOT NULL AND battery_level BETWEEN 0 AND 100
+    AND "timestamp" BETWEEN TIMESTAMPTZ '2026-01-01 00:00:00+00' AND TIMESTAMPTZ '2026-05-31 00:00:00+00'),
 g AS (
-  SELECT *, SUM(CASE WHEN pb IS NULL OR b > pb THEN 1 ELSE 0 END)
+  SELECT *, SUM(CASE WHEN pb IS NULL OR b - pb > 10 OR epoch_us(ts) - epoch_us(pts) > 86400000000 THEN 1 ELSE 0 END)
             OVER (PARTITION BY device_id ORDER BY ts, _id) AS run_no
-  FROM d)
-SELECT arg_min(_id, (ts, _id)) AS start_id, device_id, MIN(ts) AS start_time, MAX(ts) AS end_time,
-       MAX(b) AS start_level, MIN(b) AS end_level, MAX(b) - MIN(b) AS depth, COUNT(*) AS doc_count
-FROM g GROUP BY device_id, run_no HAVING MAX(b) > MIN(b)
+  FROM d),
+c AS (
+  SELECT arg_min(_id, (ts, _id)) AS start_id, device_id, MIN(ts) AS start_time, MAX(ts) AS end_time,
+         arg_min(b, (ts, _id)) AS start_level, arg_max(b, (ts, _id)) AS end_level, COUNT(*) AS doc_count
+  FROM g GROUP BY device_id, run_no)
+SELECT start_id, device_id, start_time, end_time, start_level, end_level, start_level - end_level AS depth, doc_count
+FROM c WHERE start_level > end_level AND end_time > start_time
 """
 
 
-def device_handover_history(records: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
+def cycle_hours() -> Column:
+    """Length of a discharge cycle in hours."""
+    return (F.unix_micros("end_time") - F.unix_micros("start_time")) / 3_600_000_000.0
+
+
+def battery_health_trend(status: DataFrame, now: datetime | str | None = None, unique: bool = False,
+                         bucket_seconds: int | None = None) -> DataFrame:
+    """Per device and week (from Monday, UTC): number, mean depth and mean length of its discharge cycles.
+
+    A cycle belongs to the week it starts in.  ``wearing_out`` marks a week
+    whose cycles drained ``WORN_DRAIN_RATIO`` times as fast as all the device's
+    earlier cycles together; a device's first week is never marked.
+    """
+    day = utc_date("start_time")
+    weeks = (device_battery_cycles(status, now, unique, bucket_seconds)
+             .groupBy("device_id", F.date_sub(day, F.weekday(day)).alias("week_start"))
+             .agg(F.count(F.lit(1)).alias("cycle_count"), F.sum("depth").alias("_depth"),
+                  F.sum(cycle_hours()).alias("_hours")))
+    earlier = Window.partitionBy("device_id").orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
+    usual = F.sum("_depth").over(earlier) / F.sum("_hours").over(earlier)
+    worn = F.col("_depth") / F.col("_hours") >= usual * WORN_DRAIN_RATIO
+    return weeks.select("device_id", "week_start", "cycle_count",
+                        (F.col("_depth") / F.col("cycle_count")).alias("mean_depth"),
+                        (F.col("_hours") / F.col("cycle_count")).alias("mean_duration_h"),
+                        F.coalesce(worn, F.lit(False)).alias("wearing_out"))
+
+
+def device_handover_history(records: DataFrame, now: datetime | str | None = None,
+                            bucket_seconds: int | None = None) -> DataFrame:
     """Who used each device when: maximal runs of a device's health records credited to the same patient.
 
-    Records with a device and a patient, ordered by (record_time, record_id);
+    Records with a device, a patient and a time from 2026 to ``now`` (others
+    come from wrong clocks), ordered by (record_time, record_id);
     a record credited to a different patient than the previous one starts a
     new run.  One row per run: start_record_id, device_id, user_id,
     first_record_time, last_record_time, record_count.
     """
-    recs = (records.where(F.col("device_id").isNotNull() & F.col("user_id").isNotNull())
+    recs = (records.where(F.col("device_id").isNotNull() & F.col("user_id").isNotNull()
+                          & F.col("record_time").between(F.lit(EARLIEST_VALID_TIME), F.lit(as_utc(now))))
             .select(F.col("record_id").alias("_id"), F.col("record_time").alias("timestamp"), "device_id", "user_id"))
     hot = _hot_once(recs, ["device_id"], bucket_seconds)
     recs = with_previous(recs, ["device_id"], "timestamp", ["_id"], ["user_id"], bucket_seconds=bucket_seconds,
@@ -202,7 +251,8 @@ DEVICE_HANDOVER_HISTORY_SQL = """
 WITH d AS (
   SELECT record_id, device_id, user_id, record_time,
          lag(user_id) OVER (PARTITION BY device_id ORDER BY record_time, record_id) AS pu
-  FROM health_record WHERE device_id IS NOT NULL AND user_id IS NOT NULL),
+  FROM health_record WHERE device_id IS NOT NULL AND user_id IS NOT NULL
+    AND record_time BETWEEN TIMESTAMPTZ '2026-01-01 00:00:00+00' AND TIMESTAMPTZ '2026-05-31 00:00:00+00'),
 g AS (
   SELECT *, SUM(CASE WHEN pu IS NULL OR pu <> user_id THEN 1 ELSE 0 END)
             OVER (PARTITION BY device_id ORDER BY record_time, record_id) AS run_no

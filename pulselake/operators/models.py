@@ -17,12 +17,13 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulselake.functions import (as_utc, one_per_id, order_key, since, time_window, user_to_patient, utc_date,
                                  utc_floor, utc_hour_of_day)
-from pulselake.operators.episodes import battery_drain_rate
+from pulselake.operators.episodes import cycle_hours, device_battery_cycles
+from pulselake.operators.quality import EARLIEST_VALID_TIME
 from pulselake.operators.telemetry import BLOOD_OXYGEN, HEART_RATE
 from pulselake.session import checkpoint_dir
 
@@ -94,30 +95,39 @@ def hypertension_risk_model(users: DataFrame, records: DataFrame) -> DataFrame:
                          vector_to_array("_prob")[1].alias("risk_score"))
 
 
-def battery_depletion_forecast(status: DataFrame, devices: DataFrame, unique: bool = False) -> DataFrame:
+def battery_depletion_forecast(status: DataFrame, devices: DataFrame, now: datetime | str | None = None,
+                               unique: bool = False) -> DataFrame:
     """Per device: last plausible battery level and time, discharge rate, and when the battery will run out.
 
-    The rate is the device's mean discharge rate (``battery_drain_rate``);
-    devices that never discharged get no depletion time.
+    The rate is the total drop over the total length of the device's discharge
+    cycles up to ``now``, so recharges, long silences and wrong clocks do not
+    dilute it.  A device without a cycle takes the rate of its device type, and
+    without one of those the fleet's.
     """
-    docs = one_per_id(status.where(F.col("device_id").isNotNull() & F.col("battery_level").between(0, 100))
-                      .select("_id", "timestamp", "device_id", "battery_level"), unique)
+    end = as_utc(now)
+    docs = status.where(F.col("device_id").isNotNull() & F.col("battery_level").between(0, 100)
+                        & F.col("timestamp").between(F.lit(EARLIEST_VALID_TIME), F.lit(end)))
+    docs = one_per_id(docs.select("_id", "timestamp", "device_id", "battery_level"), unique)
     last = (docs.groupBy("device_id")
             .agg(F.max_by(F.struct("battery_level", "timestamp"), order_key("timestamp", "_id")).alias("_last")))
-    rate = battery_drain_rate(docs, unique=True).select("device_id", "drain_pct_per_hour")
-    hours_left = F.col("_last.battery_level") / F.col("drain_pct_per_hour")
-    depletion = F.when(F.col("drain_pct_per_hour") > 0,
-                       F.timestamp_micros(F.unix_micros("_last.timestamp") + (hours_left * 3.6e9).cast("long")))
-    return (last.join(rate, "device_id", "left")
-            .join(devices.select("device_id", "user_id"), "device_id", "left")
-            .select("device_id", "user_id", F.col("_last.battery_level").alias("last_battery_level"),
-                    F.col("_last.timestamp").alias("last_report_time"), "drain_pct_per_hour",
-                    F.when(F.col("drain_pct_per_hour") > 0, hours_left).alias("hours_remaining"),
-                    depletion.alias("depletion_time")))
+    drained = (device_battery_cycles(docs, end, unique=True).groupBy("device_id")
+               .agg(F.sum("depth").alias("_depth"), F.sum(cycle_hours()).alias("_hours")))
+    owners = devices.select("device_id", "user_id", F.lower(F.trim("device_type")).alias("_type"))
+    known = _frozen(last.join(drained, "device_id", "left").join(owners, "device_id", "left"))
+    rate = F.sum("_depth") / F.sum("_hours")
+    by_type = known.where(F.col("_type").isNotNull()).groupBy("_type").agg(rate.alias("_type_rate"))
+    fleet_rate = known.agg(rate).scalar()
+    rated = (known.join(by_type, "_type", "left")
+             .withColumn("drain_pct_per_hour", F.coalesce(F.col("_depth") / F.col("_hours"), "_type_rate", fleet_rate))
+             .withColumn("hours_remaining", F.col("_last.battery_level") / F.col("drain_pct_per_hour")))
+    depletion = F.timestamp_micros(F.unix_micros("_last.timestamp") + (F.col("hours_remaining") * 3.6e9).cast("long"))
+    return rated.select("device_id", "user_id", F.col("_last.battery_level").alias("last_battery_level"),
+                        F.col("_last.timestamp").alias("last_report_time"), "drain_pct_per_hour", "hours_remaining",
+                        depletion.alias("depletion_time"))
 
 
 OFFLINE_FEATURES = ["offline_share", "online_share", "mean_battery", "min_battery", "last_offline",
-                    "report_count"]
+                    "report_count", "offline_days", "reporting_days", "days_silent"]
 
 
 def device_day_features(status: DataFrame, unique: bool = False) -> DataFrame:
@@ -133,28 +143,40 @@ def device_day_features(status: DataFrame, unique: bool = False) -> DataFrame:
                  (F.max_by(status_col, F.when(status_col.isNotNull(), order_key("timestamp", "_id")))
                   == "offline").cast("double").alias("last_offline"),
                  F.count(F.lit(1)).cast("double").alias("report_count"),
-                 F.max((status_col == "offline").cast("int")).alias("any_offline")))
+                 F.coalesce(F.max((status_col == "offline").cast("int")), F.lit(0)).alias("any_offline")))
 
 
 def device_offline_prediction(status: DataFrame, devices: DataFrame, now: datetime | str | None = None,
                               unique: bool = False) -> DataFrame:
-    """Probability that each device reports offline on the day after its latest reporting day before ``now``.
-
-    Training pairs are (device, day) features with the label "reported
-    offline the next calendar day"; a logistic model scores each device's
-    latest day.  Days after ``now`` (clock errors) are ignored.
+    """Probability that each device that ever reported sends an offline report on the day after ``now``.
+
+    ``now`` closes the last known day (midnight closes the day before), and
+    every row predicts the day after it.  A device is judged on any day by its
+    latest reporting day, the days since then, and how often it reported and
+    was offline in the 30 days up to that one.  The logistic model learns from
+    all earlier days, silent ones included.  Times before 2026 or after
+    ``now`` come from wrong clocks and are left out.
     """
-    days = _frozen(device_day_features(time_window(status, "timestamp", end=as_utc(now)), unique))
-    nxt = days.select("device_id", F.date_sub("day", 1).alias("day"), F.col("any_offline").alias("_next_offline"))
-    train = (days.join(nxt, ["device_id", "day"])
-             .withColumn("label", F.coalesce(F.col("_next_offline"), F.lit(0)).cast("double")))
-    model = _logistic_pipeline(OFFLINE_FEATURES).fit(train)
-    latest = days.groupBy("device_id").agg(F.max("day").alias("day"))
-    current = days.join(latest, ["device_id", "day"]).withColumn("label", F.lit(0.0))
-    scored = model.transform(current)
+    end = as_utc(now)
+    last_day = (end - timedelta(microseconds=1)).date()
+    per_day = device_day_features(time_window(status, "timestamp", start=EARLIEST_VALID_TIME, end=end), unique)
+    order = Window.partitionBy("device_id").orderBy(F.unix_date("day"))
+    month = order.rangeBetween(-29, 0)
+    days = _frozen(per_day.select(
+        "*", F.sum("any_offline").over(month).cast("double").alias("offline_days"),
+        F.count(F.lit(1)).over(month).cast("double").alias("reporting_days"),
+        F.lead("day").over(order).alias("_next_day"), F.lead("any_offline").over(order).alias("_next_offline")))
+    # Each reporting day stands for itself and the silent days up to the next one.
+    until = F.coalesce(F.date_sub("_next_day", 1), F.lit(last_day))
+    judged = (days.withColumn("_judged", F.explode(F.sequence("day", until)))
+              .withColumn("days_silent", F.datediff("_judged", "day").cast("double"))
+              .withColumn("label", F.when(F.date_add("_judged", 1) == F.col("_next_day"), F.col("_next_offline"))
+                          .otherwise(0).cast("double")))
+    model = _logistic_pipeline(OFFLINE_FEATURES).fit(_frozen(judged.where(F.col("_judged") < F.lit(last_day))))
+    scored = model.transform(judged.where(F.col("_judged") == F.lit(last_day)))
     return (scored.join(devices.select("device_id", "user_id"), "device_id", "left")
             .select("device_id", "user_id", F.col("day").alias("last_report_date"),
-                    F.date_add("day", 1).alias("prediction_date"),
+                    F.date_add("_judged", 1).alias("prediction_date"),
                     vector_to_array("_prob")[1].alias("offline_probability"),
                     (F.col("_pred") == 1.0).alias("predicted_offline")))
 

@@ -55,3 +55,15 @@ def stale_devices(spark: SparkSession, location: str, **params) -> DataFrame:
 def care_hierarchy_totals(spark: SparkSession, location: str, **params) -> DataFrame:
     t = tables(spark, location)
     return ops.care_hierarchy_totals(t.users, t.doctor, **params)
+
+
+def caregiver_daily_workload(spark: SparkSession, location: str, **params) -> DataFrame:
+    t = tables(spark, location)
+    return ops.caregiver_daily_workload(t.caregivers, t.user_caregiver_mapping, t.notification,
+                                        t.sensor_readings_ts, **params)
+
+
+def notification_response_time(spark: SparkSession, location: str, **params) -> DataFrame:
+    t = tables(spark, location)
+    return ops.notification_response_time(t.sensor_readings_ts, t.user_caregiver_mapping, t.notification,
+                                          t.notification_read, **params)

@@ -43,3 +43,7 @@ def device_battery_cycles(spark: SparkSession, location: str, **params) -> DataF
 
 def device_handover_history(spark: SparkSession, location: str, **params) -> DataFrame:
     return ops.device_handover_history(tables(spark, location).health_record, **params)
+
+
+def battery_health_trend(spark: SparkSession, location: str, **params) -> DataFrame:
+    return ops.battery_health_trend(tables(spark, location).device_status_ts, **params)

@@ -37,6 +37,10 @@ NOTIFICATION = _schema(("notification_id", S), ("user_id", S), ("caregiver_id",
                        ("notification_type", S), ("content", S), ("send_time", TS),
                        ("read_status", S))
 
+CAREGIVERS = _schema(("caregiver_id", S), ("caregiver_name", S), ("caregiver_phone", S), ("organisation", S))
+
+NOTIFICATION_READ = _schema(("notification_id", S), ("read_time", TS))
+
 DEVICE_STATUS_LOG = _schema(("log_id", S), ("device_id", S), ("old_status", S),
                             ("new_status", S), ("status_change_time", TS))
 
@@ -62,7 +66,10 @@ TIME_SERIES_TABLES = {
     "device_status_ts": DEVICE_STATUS_TS,
 }
 
-ALL_TABLES = {**CLINICAL_TABLES, **TIME_SERIES_TABLES}
+# Tables of the care organisations: who their caregivers are and when they read notifications.
+CARE_TABLES = {"caregivers": CAREGIVERS, "notification_read": NOTIFICATION_READ}
+
+ALL_TABLES = {**CLINICAL_TABLES, **CARE_TABLES, **TIME_SERIES_TABLES}
 
 # Time column of each time series, used for day partitioning.
 TIME_COLUMN = {"sensor_readings_ts": "timestamp", "device_status_ts": "timestamp"}

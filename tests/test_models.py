@@ -45,11 +45,33 @@ def test_depletion_time_follows_rate(spark, sf001):
         assert abs((r.depletion_time - expected).total_seconds()) < 1
 
 
-def test_offline_prediction_one_row_per_reporting_device(spark, sf001):
-    out = PM.device_offline_prediction(spark, sf001).collect()
+def test_depletion_ignores_recharges_silence_and_wrong_clocks(spark):
+    t0 = datetime(2026, 5, 1, tzinfo=timezone.utc)
+    # D1 loses 10 points in 5 hours twice, with a recharge between; D2 reported once and takes its type's rate.
+    reports = [(datetime(2000, 1, 1, tzinfo=timezone.utc), "D1", 100), (t0, "D1", 90),
+               (t0 + timedelta(hours=5), "D1", 80), (t0 + timedelta(hours=6), "D1", 100),
+               (t0 + timedelta(hours=11), "D1", 90), (t0 + timedelta(days=9), "D1", 60), (t0, "D2", 40)]
+    status = spark.createDataFrame([(str(i), *r, "online") for i, r in enumerate(reports)],
+                                   "_id string, timestamp timestamp, device_id string, battery_level int, network_status string")
+    devices = spark.createDataFrame([("D1", "U1", "Watch"), ("D2", "U2", "watch ")],
+                                    "device_id string, user_id string, device_type string")
+    rows = {r.device_id: r for r in models.battery_depletion_forecast(status, devices).collect()}
+    assert (rows["D1"].drain_pct_per_hour, rows["D1"].hours_remaining) == (2.0, 30.0)
+    assert (rows["D2"].drain_pct_per_hour, rows["D2"].hours_remaining) == (2.0, 20.0)
+
+
+def test_offline_prediction_ranks_devices_for_the_day_after_now(spark, sf001):
+    now = datetime(2026, 5, 20, tzinfo=timezone.utc)
+    predicted = PM.device_offline_prediction(spark, sf001, now=now)
+    out = predicted.collect()
     assert len(out) == len({r.device_id for r in out})
     assert all(0.0 <= r.offline_probability <= 1.0 for r in out)
-    assert all(r.prediction_date == r.last_report_date + timedelta(days=1) for r in out)
+    assert {r.prediction_date for r in out} == {now.date()}
+    offline = (tables(spark, sf001).device_status_ts
+               .where((F.col("network_status") == "offline") & (F.to_date("timestamp") == F.lit(now.date())))
+               .select("device_id").distinct().withColumn("label", F.lit(1)))
+    judged = predicted.join(offline, "device_id", "left").fillna(0, ["label"])
+    assert _auc(judged, "offline_probability") > 0.6
 
 
 def test_vitals_clustering_assigns_each_patient_once(spark, sf001):
