@@ -25,6 +25,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Remove a checkpoint once nothing refers to it, so that continuous jobs do not fill the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -49,8 +51,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Iterative jobs cut their lineage there.  The folder must be visible to
     every executor; when the setting is missing the library falls back to a
-    folder under the output root (by default the SQL warehouse, which a
-    cluster keeps on shared storage), never to a machine-local folder.
+    folder under the output root.  That is the SQL warehouse unless set, so on
+    a cluster one of the three settings must name shared storage.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:

@@ -2,20 +2,21 @@
 
 * ``ingest_documents`` stores a document export in a table partitioned by UTC
   date, each ``_id`` once.  It appends only documents the table does not hold
-  yet: the anti-join runs on (``_id``, date), so dynamic partition pruning
-  reads only the partitions the new batch touches.  A rerun, or a rerun after
-  a stop part-way, appends exactly what is missing.
+  yet, and looks for them only in the dates of the new batch.  A rerun, or a
+  rerun after a stop part-way, appends exactly what is missing.
 * ``load_clinical_tables`` checks the clinical tables against their declared
   schemas, stores each whole in a folder of its own and registers it under
   its name.
 * ``merge_device_state`` upserts the latest telemetry into a stored device
-  table partitioned by a hash bucket of ``device_id``, rewriting only the
-  buckets whose rows change, so rerunning on the same input writes nothing.
+  table partitioned by a hash bucket of ``device_id``.  It writes new versions
+  of the buckets whose rows change and switches to them last, so a stop at any
+  point leaves the old table, and a rerun on the same input writes nothing.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulselake import schemas
-from pulselake.functions import one_per_id, order_key, utc_date
+from pulselake.functions import one_per_id, utc_date
 from pulselake.session import checkpoint_dir, output_root
 from pulselake.sources.sinks import new_run_folder, write_new
 from pulselake.sources.tables import load_table, table_path
@@ -55,13 +56,24 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def touched_values(docs: DataFrame, col: str) -> list:
+    """Distinct values of a partition column in a batch (dates or buckets: a short list, never rows)."""
+    return [r[0] for r in docs.select(col).distinct().collect()]
+
+
+def not_stored(docs: DataFrame, stored: DataFrame | None, partition_col: str) -> DataFrame:
+    """The documents whose ``_id`` the stored table lacks; only the partitions of ``docs`` are read."""
+    if stored is None:
+        return docs
+    touched = stored.where(F.col(partition_col).isin(touched_values(docs, partition_col)))
+    return docs.join(touched.select("_id", partition_col), ["_id", partition_col], "left_anti")
+
+
 def ingest_documents(spark: SparkSession, docs: DataFrame, path: str, date_col: str,
                      time_col: str = "timestamp") -> DataFrame:
     """Append the documents of ``docs`` not yet stored at ``path``, partitioned by ``date_col``; return the table."""
-    batch = one_per_id(docs).withColumn(date_col, utc_date(time_col))
-    stored = read_if_exists(spark, path)
-    if stored is not None:
-        batch = batch.join(stored.select("_id", date_col), ["_id", date_col], "left_anti")
+    batch = not_stored(docs.withColumn(date_col, utc_date(time_col)), read_if_exists(spark, path), date_col)
+    batch = one_per_id(batch)
     # Rebalance lets adaptive execution size the write tasks per date: no
     # thousands of tiny files, and a busy day is split across tasks.
     batch.hint("rebalance", date_col).write.mode("append").partitionBy(date_col).parquet(path)
@@ -170,29 +182,6 @@ def dataset_overview(spark: SparkSession, location: str, fmt_paths: dict[str, st
                     F.round(F.sum("bytes") / (1024.0 * 1024.0), 1).alias("storage_mb"))
 
 
-def latest_device_telemetry(status: DataFrame, unique: bool = False) -> DataFrame:
-    """Per device: latest non-null battery, latest non-null status and time of the latest document."""
-    docs = one_per_id(status.where(F.col("device_id").isNotNull())
-                      .select("_id", "timestamp", "device_id", "battery_level", "network_status"), unique)
-    key = order_key("timestamp", "_id")
-    return (docs.groupBy("device_id")
-            .agg(F.max_by("battery_level", F.when(F.col("battery_level").isNotNull(), key)).alias("_battery"),
-                 F.max_by("network_status", F.when(F.col("network_status").isNotNull(), key)).alias("_status"),
-                 F.max("timestamp").alias("status_time")))
-
-
-def merged_device_state(devices: DataFrame, status: DataFrame, unique: bool = False) -> DataFrame:
-    """The device table with the latest telemetry merged in; devices seen only in telemetry are added."""
-    latest = latest_device_telemetry(status, unique)
-    base = devices.select("device_id", "user_id", "device_type", "battery_level", "network_status",
-                          "activation_time")
-    return (base.join(latest, "device_id", "full_outer")
-            .select("device_id", "user_id", "device_type",
-                    F.coalesce("_battery", "battery_level").alias("battery_level"),
-                    F.coalesce("_status", "network_status").alias("network_status"),
-                    "activation_time", "status_time"))
-
-
 UPSERT_DEVICE_STATE_SQL = """
 WITH d AS (SELECT DISTINCT * FROM device_status_ts WHERE device_id IS NOT NULL),
 l AS (SELECT device_id,
@@ -207,44 +196,80 @@ FROM health_monitor_device h FULL OUTER JOIN l ON h.device_id = l.device_id
 """
 
 
+def _reports_by_device(status: DataFrame) -> DataFrame:
+    """Per device: the latest documents with a battery and with a status, and the time of the latest document."""
+    docs = one_per_id(status.where(F.col("device_id").isNotNull())
+                      .select("_id", "timestamp", "device_id", "battery_level", "network_status"))
+    latest = [F.max(F.when(F.col(c).isNotNull(), F.struct("timestamp", "_id", F.col(c).alias("value")))).alias(name)
+              for c, name in (("battery_level", "battery_report"), ("network_status", "status_report"))]
+    return docs.groupBy("device_id").agg(*latest, F.max("timestamp").alias("status_time"))
+
+
+DEVICE_COLUMNS = ["device_id", "user_id", "device_type", "battery_level", "network_status", "activation_time",
+                  "status_time"]
+
+
+def _current_versions(spark: SparkSession, path: str) -> dict[int, str]:
+    """The version in force of each bucket (one entry per bucket)."""
+    switches = read_if_exists(spark, f"{path}/switches")
+    if switches is None:
+        return {}
+    return {r.bucket: r.version for r in switches.groupBy("bucket").agg(F.max("version").alias("version")).collect()}
+
+
+def _stored_devices(spark: SparkSession, path: str, versions: dict[int, str]) -> DataFrame | None:
+    """The rows in force; Spark lists only the partitions named by ``versions``."""
+    rows = read_if_exists(spark, f"{path}/rows") if versions else None
+    if rows is None:
+        return None
+    in_force = [f"{bucket}/{version}" for bucket, version in versions.items()]
+    return rows.where(F.concat_ws("/", F.col("bucket").cast("string"), "version").isin(in_force))
+
+
 def merge_device_state(spark: SparkSession, devices: DataFrame, status: DataFrame, path: str,
                        buckets: int = DEVICE_STATE_BUCKETS) -> DataFrame:
-    """Upsert the latest telemetry into the stored device table at ``path`` and return the stored table.
-
-    The table is seeded from ``devices`` on first use.  Only hash buckets
-    holding a changed row are rewritten (dynamic partition overwrite); the
-    merged rows are checkpointed first so the write does not read the files it
-    replaces.
+    """Upsert the latest telemetry into the stored device table at ``path`` and return the table.
+
+    Owner, type and activation time always follow ``devices``.  The table
+    remembers which documents its battery and status came from, so an older
+    export merged later changes nothing.  Changed buckets are written as a new
+    version beside the old one; the list of switches, appended last in one
+    commit, puts them in force.  Earlier versions stay for readers that still
+    use them.  ``buckets`` must stay the same for one path.
     """
     checkpoint_dir(spark)
-    bucket = F.pmod(F.xxhash64("device_id"), F.lit(buckets)).cast("int").alias("bucket")
-    stored = read_if_exists(spark, path)
-    if stored is None:
-        seed = devices.select("device_id", "user_id", "device_type", "battery_level", "network_status",
-                              "activation_time", F.lit(None).cast("timestamp").alias("status_time"))
-        seed.select("*", bucket).write.partitionBy("bucket").parquet(path)
-        stored = spark.read.parquet(path)
-    current = stored.drop("bucket")
-    merged = merged_device_state(current.drop("status_time"), status)
-    # Keep a stored status_time when no telemetry arrives for a device.
-    merged = (merged.join(current.select("device_id", F.col("status_time").alias("_old_time")), "device_id", "left")
-              .withColumn("status_time", F.coalesce("status_time", "_old_time")).drop("_old_time")
-              .select(*current.columns))
-    # device_id is unique on both sides, so one full outer join finds every changed, new or removed row.
-    new = merged.select(*[F.col(c).alias(f"_n_{c}") for c in merged.columns])
-    old = current.select(*[F.col(c).alias(f"_o_{c}") for c in current.columns])
-    same = F.lit(True)
-    for c in current.columns:
-        same = same & F.col(f"_n_{c}").eqNullSafe(F.col(f"_o_{c}"))
-    changed = (new.join(old, F.col("_n_device_id") == F.col("_o_device_id"), "full_outer").where(~same)
-               .select(F.pmod(F.xxhash64(F.coalesce("_n_device_id", "_o_device_id")), F.lit(buckets))
-                       .cast("int").alias("bucket"))
-               .distinct())
-    rewrite = merged.select("*", bucket).join(changed, "bucket", "left_semi").checkpoint()
-    if not rewrite.isEmpty():
-        (rewrite.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(path))
-    return spark.read.parquet(path).drop("bucket")
+    versions = _current_versions(spark, path)
+    stored = _stored_devices(spark, path, versions)
+    state = ["device_id", "battery_report", "status_report", "status_time"]
+    reports = _reports_by_device(status)
+    if stored is not None:
+        reports = (reports.unionByName(stored.where(F.col("status_time").isNotNull()).select(*state))
+                   .groupBy("device_id").agg(*[F.max(c).alias(c) for c in state[1:]]))
+    base = devices.select("device_id", "user_id", "device_type", F.col("battery_level").alias("_battery"),
+                          F.col("network_status").alias("_status"), "activation_time")
+    merged = (base.join(reports, "device_id", "full_outer")
+              .withColumn("battery_level", F.coalesce("battery_report.value", "_battery"))
+              .withColumn("network_status", F.coalesce("status_report.value", "_status"))
+              .select(*DEVICE_COLUMNS, "battery_report", "status_report",
+                      F.pmod(F.xxhash64("device_id"), F.lit(buckets)).cast("int").alias("bucket"))).checkpoint()
+    # A bucket is unchanged when its old and new rows have the same number and the same sum of row hashes.
+    digest = F.sum(F.xxhash64(*DEVICE_COLUMNS, "battery_report", "status_report").cast("decimal(38,0)"))
+    digests = merged.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), digest.alias("digest"))
+    new = {r.bucket: (r.n, r.digest) for r in digests.collect()}
+    old = {} if stored is None else {
+        r.bucket: (r.n, r.digest)
+        for r in stored.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), digest.alias("digest")).collect()}
+    changed = [b for b in sorted(new.keys() | old.keys()) if new.get(b) != old.get(b)]
+    if changed:
+        number = max((int(v.split("-")[0]) for v in versions.values()), default=0) + 1
+        version = f"{number:012d}-{uuid.uuid4().hex}"
+        (merged.where(F.col("bucket").isin(changed)).withColumn("version", F.lit(version))
+         .hint("rebalance", "bucket").write.mode("append").partitionBy("version", "bucket").parquet(f"{path}/rows"))
+        switches = spark.createDataFrame([(b, version) for b in changed], "bucket int, version string")
+        switches.coalesce(1).write.mode("append").parquet(f"{path}/switches")
+        versions |= dict.fromkeys(changed, version)
+        stored = _stored_devices(spark, path, versions)
+    return (merged if stored is None else stored).select(*DEVICE_COLUMNS)
 
 
 def upsert_device_state(spark: SparkSession, location: str, path: str | None = None) -> DataFrame:

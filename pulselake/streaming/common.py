@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pulselake import schemas
 from pulselake.functions import one_per_id, utc_date
 from pulselake.session import checkpoint_dir, output_root
-from pulselake.sources.ingest import location_key, read_if_exists
+from pulselake.sources.ingest import location_key, not_stored, read_if_exists
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -87,18 +87,11 @@ def accept_documents(spark: SparkSession, batch: DataFrame, path: str, partition
     """
     value = utc_date("timestamp") if partition_value is None else partition_value
     docs = one_per_id(batch).withColumn(partition_col, value).checkpoint()
-    stored = read_if_exists(spark, path)
-    fresh = docs if stored is None else docs.join(stored.select("_id", partition_col), ["_id", partition_col],
-                                                  "left_anti")
+    fresh = not_stored(docs, read_if_exists(spark, path), partition_col)
     fresh.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
     return docs
 
 
-def touched_values(docs: DataFrame, col: str) -> list:
-    """Distinct values of a partition column in a batch (dates or buckets: a short list, never rows)."""
-    return [r[0] for r in docs.select(col).distinct().collect()]
-
-
 def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_col: str) -> None:
     """Replace the partitions of ``path`` that ``rows`` covers with ``rows``.
 
@@ -106,7 +99,7 @@ def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, partitio
     replaces, and the write must not read files it is overwriting.
     """
     frozen = rows.checkpoint()
-    (frozen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (frozen.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
 

@@ -1,7 +1,9 @@
 """Stored tables: ingestion holds each document once across reruns; the device merge is idempotent."""
 
 import os
+from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from pulselake.sources import ingest
@@ -61,6 +63,60 @@ def test_upsert_device_state_matches_sql_and_is_idempotent(spark, sf001, scratch
     assert_same_rows(again, sf001, ingest.UPSERT_DEVICE_STATE_SQL)
 
 
+def _device_merge(spark, path, devices, reports):
+    devices = spark.createDataFrame(devices, "device_id string, user_id string, device_type string, battery_level int, "
+                                             "network_status string, activation_time timestamp")
+    status = spark.createDataFrame(reports, "_id string, timestamp timestamp, device_id string, battery_level int, "
+                                            "network_status string")
+    merged = ingest.merge_device_state(spark, devices, status, path, buckets=4)
+    return {r.device_id: (r.user_id, r.battery_level, r.network_status, r.status_time) for r in merged.collect()}
+
+
+def test_device_merge_follows_owners_and_ignores_older_exports(spark, scratch):
+    path = os.path.join(scratch, "device-merge")
+    old, new = datetime(2026, 5, 1), datetime(2026, 5, 11)
+    first = _device_merge(spark, path, [("D1", "U1", "watch", 50, None, None)], [("b", new, "D1", 80, None)])
+    assert first == {"D1": ("U1", 80, None, new)}
+    # The owner changed, D2 is new, and the older export adds a status but no newer battery.
+    second = _device_merge(spark, path, [("D1", "U2", "watch", 50, None, None), ("D2", "U1", None, 7, "online", None)],
+                           [("a", old, "D1", 30, "offline"), ("c", old, "D3", None, "online")])
+    assert second == {"D1": ("U2", 80, "offline", new), "D2": ("U1", 7, "online", None),
+                      "D3": (None, None, "online", old)}
+
+
+def test_device_merge_stopped_before_the_switch_keeps_the_old_table(spark, scratch, monkeypatch):
+    path = os.path.join(scratch, "device-merge-stop")
+    t0 = datetime(2026, 5, 1)
+    device = [("D1", "U1", "watch", 50, None, None)]
+    _device_merge(spark, path, device, [("a", t0, "D1", 80, "online")])
+    before = ingest._current_versions(spark, path)
+    with monkeypatch.context() as stop:
+        real = spark.createDataFrame
+
+        def fail_at_switch(data, schema):
+            if schema == "bucket int, version string":
+                raise RuntimeError("stopped")
+            return real(data, schema)
+
+        stop.setattr(spark, "createDataFrame", fail_at_switch)
+        with pytest.raises(RuntimeError):
+            _device_merge(spark, path, device, [("b", datetime(2026, 5, 2), "D1", 60, "online")])
+    assert ingest._current_versions(spark, path) == before
+    assert [r.battery_level for r in ingest._stored_devices(spark, path, before).collect()] == [80]
+    rerun = _device_merge(spark, path, device, [("b", datetime(2026, 5, 2), "D1", 60, "online")])
+    assert rerun == {"D1": ("U1", 60, "online", datetime(2026, 5, 2))}
+
+
+def test_new_documents_are_looked_up_only_in_their_own_days(spark, sf0001, scratch):
+    path = os.path.join(scratch, "ingest-pruned")
+    stored = ingest.load_device_status(spark, sf0001, path)
+    day = stored.where("status_date = date'2026-04-01'")
+    plan = ingest.not_stored(day, spark.read.parquet(path), "status_date")._jdf.queryExecution().toString()
+    filters = [line for line in plan.splitlines() if "PartitionFilters" in line]
+    assert len(filters) >= 2 and all("2026-04-01" in line for line in filters)
+    assert ingest.not_stored(day, spark.read.parquet(path), "status_date").isEmpty()
+
+
 def test_loaded_readings_match_reference_sql(spark, sf001, scratch):
     stored = ingest.load_sensor_readings(spark, sf001, os.path.join(scratch, "ingest-sensor-001"))
     assert_same_rows(stored, sf001, ingest.LOAD_SENSOR_READINGS_SQL)
