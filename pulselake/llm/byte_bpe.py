@@ -31,7 +31,10 @@ from pulselake.llm.text_chunks import ChunkEncoder
 # numbers and other signs, each with at most one leading blank, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_NO_PAIR = 1 << 62
+# Above every rank of a vocabulary.
+_NO_RANK = 1 << 30
+# Children of a tree node: their minimum is one call, so short pieces need a single level.
+_FAN_OUT = 32
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -45,41 +48,31 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     if piece in ranks:
         return [ranks[piece]]
     n = len(piece)
-    bits = max(1, (n - 1).bit_length())
-    size = 1 << bits
-    tree = [_NO_PAIR] * (2 * size)
-    for i in range(n - 1):
-        rank = ranks.get(piece[i:i + 2])
-        if rank is not None:
-            tree[size + i] = rank << bits | i
-    for node in range(size - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    def put(position: int, value: int) -> None:
-        node = size + position
-        tree[node] = value
-        while node > 1:
-            other = tree[node ^ 1]
-            node >>= 1
-            value = value if value < other else other
-            if tree[node] == value:
-                return
-            tree[node] = value
+    bits = n.bit_length()
+    mask, no_pair, rank_of = (1 << bits) - 1, _NO_RANK << bits, ranks.get
+    leaves = [rank_of(piece[i:i + 2], _NO_RANK) << bits | i for i in range(n - 1)] + [no_pair]
+    levels = [leaves]
+    while len(levels[-1]) > _FAN_OUT:
+        below = levels[-1]
+        levels.append([min(below[i:i + _FAN_OUT]) for i in range(0, len(below), _FAN_OUT)])
+    top, inner = levels[-1], list(zip(levels, levels[1:]))
 
     end = list(range(1, n + 1))  # end[i]: where the token that starts at i ends
     before = list(range(-1, n))  # before[i]: where the token left of i starts
-    while tree[1] != _NO_PAIR:
-        left = tree[1] & (size - 1)
+    while (lowest := min(top)) < no_pair:
+        left = lowest & mask
         right = end[left]
         after = end[left] = end[right]
         before[after] = left
-        put(right, _NO_PAIR)
-        for start in (left, before[left]):
-            if start >= 0 and end[start] < n:
-                rank = ranks.get(piece[start:end[end[start]]])
-                put(start, _NO_PAIR if rank is None else rank << bits | start)
-            elif start >= 0:
-                put(start, _NO_PAIR)
+        leaves[right] = no_pair
+        leaves[left] = rank_of(piece[left:end[after]], _NO_RANK) << bits | left if after < n else no_pair
+        previous = before[left]
+        if previous >= 0:
+            leaves[previous] = rank_of(piece[previous:after], _NO_RANK) << bits | previous
+        for at in (right, left, max(previous, 0)) if inner else ():
+            for below, level in inner:
+                at //= _FAN_OUT
+                level[at] = min(below[at * _FAN_OUT:(at + 1) * _FAN_OUT])
     out, at = [], 0
     while at < n:
         out.append(ranks[piece[at:end[at]]])
