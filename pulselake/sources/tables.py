@@ -78,7 +78,7 @@ def load_raw_documents(spark: SparkSession, folder: str, name: str) -> DataFrame
 
 @dataclass
 class Tables:
-    """Lazy handles on the nine tables under one location."""
+    """Lazy handles on the tables under one location."""
 
     spark: SparkSession
     location: str
