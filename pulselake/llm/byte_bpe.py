@@ -5,7 +5,8 @@ holds the rank of the pair that starts there; its root therefore names the
 lowest rank in the piece and, among equal ranks, the leftmost position.  A
 merge rewrites at most three leaves (the merged pair and its live neighbours),
 each in logarithmic time, so a piece of n bytes takes O(n log n) however long
-it is: a megabyte without a blank is no special case.
+it is: a megabyte without a blank is no special case.  Short pieces need a single tree
+node; numpy merges thousands of them side by side, one pair of each at a time.
 
 Encoded texts are one binary column: the token IDs as little-endian unsigned
 32-bit integers.  Encoding is a per-row column function, so it neither
@@ -20,6 +21,7 @@ import base64
 import struct
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column
@@ -35,6 +37,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _NO_RANK = 1 << 30
 # Children of a tree node: their minimum is one call, so short pieces need a single level.
 _FAN_OUT = 32
+# Short pieces merged side by side: few enough for their leaves to stay in the processor's cache.
+_SIDE_BY_SIDE = 4096
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -80,21 +84,97 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return out
 
 
+class PairRanks:
+    """Ranks of the tokens that pairs of neighbouring tokens form, for many pairs at once."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        halves = ((ranks.get(token[:i]), ranks.get(token[i:]), rank)
+                  for token, rank in ranks.items() for i in range(1, len(token)))
+        pairs = sorted((left << 32 | right, rank) for left, right, rank in halves
+                       if left is not None and right is not None)
+        self._keys, self._ranks = np.array([*pairs, (np.iinfo(np.int64).max, _NO_RANK)], np.int64).T.copy()
+        self.of_byte = np.array([ranks[bytes([byte])] for byte in range(256)], np.int64)
+        self.of_bytes = self(self.of_byte[:, None], self.of_byte)
+
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        key = left << 32 | right
+        at = np.searchsorted(self._keys, key)
+        return np.where(self._keys[at] == key, self._ranks[at], _NO_RANK)
+
+
+def merge_short_pieces(pieces: list[bytes], pair_ranks: PairRanks) -> list[bytes]:
+    """Token IDs of pieces of 1 to ``_FAN_OUT`` bytes, as little-endian unsigned 32-bit integers.
+
+    Each piece has a column whose rows are its byte positions, between two rows
+    that never merge.  The least leaf of a column is its tree's root.
+    """
+    lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    data = np.frombuffer(b"".join(pieces), np.uint8)
+    rows = np.arange(_FAN_OUT + 2)
+    bits = len(rows).bit_length()
+    no_pair = _NO_RANK << bits
+    inside = (rows > 0) & (rows <= lengths[:, None])
+    first = np.append(pair_ranks.of_bytes[data[:-1], data[1:]], _NO_RANK)
+    first[np.cumsum(lengths) - 1] = _NO_RANK
+
+    def columns(values: np.ndarray, outside: int) -> np.ndarray:
+        table = np.full(inside.shape, outside, np.int64)
+        table[inside] = values
+        return np.ascontiguousarray(table.T)
+
+    leaves = columns(first << bits | np.nonzero(inside)[1], no_pair)
+    tokens = columns(pair_ranks.of_byte[data], _NO_RANK)
+    live = np.ascontiguousarray(inside.T)
+    after = np.repeat(rows[:, None] + 1, len(pieces), axis=1)
+    before = after - 2
+    column = np.arange(len(pieces))
+    while True:
+        lowest = leaves.min(axis=0)
+        merging = lowest < no_pair
+        if not merging.all():
+            leaves, lowest, column = leaves[:, merging], lowest[merging], column[merging]
+        if not len(column):
+            break
+        at, rank, left = np.arange(len(column)), lowest >> bits, lowest & (1 << bits) - 1
+        right, previous = after[left, column], before[left, column]
+        following = after[right, column]
+        tokens[left, column], live[right, column] = rank, False
+        after[left, column], before[following, column] = following, left
+        leaves[right, at] = no_pair
+        leaves[left, at] = pair_ranks(rank, tokens[following, column]) << bits | left
+        leaves[previous, at] = pair_ranks(tokens[previous, column], rank) << bits | previous
+    ids = tokens.T[live.T].astype("<u4").tobytes()
+    ends = (4 * np.cumsum(live.sum(axis=0))).tolist()
+    return [ids[start:end] for start, end in zip([0, *ends], ends)]
+
+
 @lru_cache(maxsize=4)
 def _encoder(ranks_path: str, pattern: str) -> ChunkEncoder:
     """One encoder per Python worker, kept across tasks."""
-    ranks, split, pieces = load_ranks(ranks_path), regex.compile(pattern), {}
-
-    def ids_of(piece: str) -> bytes:
-        ids = pieces.get(piece)
-        if ids is None:
-            if len(pieces) > 400_000:
-                pieces.clear()
-            merged = merge_piece(piece.encode(), ranks)
-            ids = pieces[piece] = struct.pack(f"<{len(merged)}I", *merged)
-        return ids
-
-    return ChunkEncoder(lambda texts: [b"".join(map(ids_of, split.findall(text))) for text in texts])
+    ranks, split, known = load_ranks(ranks_path), regex.compile(pattern), {}
+    pair_ranks = PairRanks(ranks)
+
+    def learn(pieces: set[str]) -> None:
+        short = []
+        for piece in pieces:
+            data = piece.encode()
+            if data in ranks or len(data) > _FAN_OUT:
+                merged = merge_piece(data, ranks)
+                known[piece] = struct.pack(f"<{len(merged)}I", *merged)
+            else:
+                short.append((piece, data))
+        for start in range(0, len(short), _SIDE_BY_SIDE):
+            names, datas = zip(*short[start:start + _SIDE_BY_SIDE])
+            known.update(zip(names, merge_short_pieces(datas, pair_ranks)))
+
+    def encode_many(texts: list[str]) -> list[bytes]:
+        if len(known) > 400_000:
+            known.clear()
+        split_texts = [split.findall(text) for text in texts]
+        learn({piece for pieces in split_texts for piece in pieces if piece not in known})
+        return [b"".join(map(known.__getitem__, pieces)) for pieces in split_texts]
+
+    return ChunkEncoder(encode_many)
 
 
 @lru_cache(maxsize=4)
@@ -107,8 +187,8 @@ def encode(text: Column, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Colum
 
     @F.arrow_udf("binary")
     def token_ids(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(ranks_path, pattern)
-        return pa.array([encoder.encode(value.as_py()) for value in texts], pa.binary())
+        encoded = _encoder(ranks_path, pattern).encode(value.as_py() for value in texts)
+        return pa.array(encoded, pa.binary(), size=len(texts))
 
     return token_ids(text)
 

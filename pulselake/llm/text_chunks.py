@@ -10,13 +10,15 @@ repeats its words, so nearly every chunk is a cache hit.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 # A blank followed by white space or by the end of the text: there the cut
 # before each blank is not safe, and only cuts after non-blank characters are made.
 _RUN_OF_BLANKS = re.compile(r" (?:\s|\Z)")
 _WORD_END = re.compile(r"(?<=\S)(?= )")
 
+GROUP_CHARS = 4_000_000
+
 
 class ChunkEncoder:
     """Encode texts chunk by chunk with a bounded cache.
@@ -33,24 +35,41 @@ class ChunkEncoder:
         self._after_blank: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
-    def encode(self, text: str | None) -> bytes:
-        """IDs of one text; null counts as empty."""
-        if not text:
-            return b""
-        if _RUN_OF_BLANKS.search(text):
-            head, *rest = _WORD_END.split(text)
-            rest = [chunk[1:] for chunk in rest]
-        else:
-            head, *rest = text.split(" ")
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """IDs of each text; null counts as empty.
+
+        Texts are taken in groups of about ``GROUP_CHARS`` characters, so that
+        new chunks are encoded many at a time and in bounded memory.
+        """
+        group, held = [], 0
+        for text in texts:
+            group.append(text or "")
+            held += len(group[-1])
+            if held >= GROUP_CHARS:
+                yield from self._encode_group(group)
+                group, held = [], 0
+        yield from self._encode_group(group)
+
+    def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
+        heads, rests = [], []
+        for text in texts:
+            if _RUN_OF_BLANKS.search(text):
+                head, *rest = _WORD_END.split(text)
+                rest = [chunk[1:] for chunk in rest]
+            else:
+                head, *rest = text.split(" ")
+            heads.append(head)
+            rests.append(rest)
         known = self._after_blank
-        if missing := {chunk for chunk in rest if chunk not in known}:
-            known = self._learn(missing, rest)
-        return (self._encode_many([head])[0] if head else b"") + b"".join(map(known.__getitem__, rest))
+        if missing := {chunk for rest in rests for chunk in rest if chunk not in known}:
+            known = self._learn(missing, rests)
+        for head, rest in zip(self._encode_many(heads), rests):
+            yield head + b"".join(map(known.__getitem__, rest))
 
-    def _learn(self, missing: set[str], chunks: list[str]) -> dict[str, bytes]:
+    def _learn(self, missing: set[str], rests: list[list[str]]) -> dict[str, bytes]:
         """Add missing chunks to the cache and return it."""
         if len(self._after_blank) > self._max_entries:
-            self._older, self._after_blank, missing = self._after_blank, {}, set(chunks)
+            self._older, self._after_blank, missing = self._after_blank, {}, set().union(*rests)
         known, older = self._after_blank, self._older
         new = [chunk for chunk in missing if chunk not in older]
         known.update((chunk, older[chunk]) for chunk in missing if chunk in older)

@@ -47,7 +47,8 @@ def _encoder(tokenizer_path: str) -> ChunkEncoder:
     tokenizer.encode_special_tokens = True  # a text that spells a special token is ordinary text
 
     def ids_of(text: str) -> np.ndarray:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        # The batch call leaves out character offsets, which nothing here reads.
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     newline, known = ids_of("\n")[0], {}
 
@@ -99,8 +100,9 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
 
         for batch in batches:
             id_arrow = batch.column(0).type
-            for name, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.encode(text.as_py()) + end
+            texts = (text.as_py() for text in batch.column(1))
+            for name, encoded in zip(batch.column(0).to_pylist(), encoder.encode(texts)):
+                ids = encoded + end
                 names.append(name)
                 lengths.append(len(ids) // 4)
                 parts.append(ids)

@@ -72,6 +72,14 @@ def test_bpe_equals_the_library_and_decodes_to_the_text(docs):
         assert bytes(row.back).decode() == (row.text or "")
 
 
+def test_pieces_merged_side_by_side_equal_single_merges():
+    ranks, rng = byte_bpe.load_ranks(f"{FOLDER}/byte_bpe_multi_50k.tiktoken"), random.Random(3)
+    pieces = [bytes(rng.choice(b" aeinrst\xc3\xa9") for _ in range(length)) for length in range(1, 33) for _ in range(40)]
+    pieces = [piece for piece in pieces if piece not in ranks]
+    merged = byte_bpe.merge_short_pieces(pieces, byte_bpe.PairRanks(ranks))
+    assert [list(memoryview(ids).cast("I")) for ids in merged] == [byte_bpe.merge_piece(piece, ranks) for piece in pieces]
+
+
 def test_longest_match_counts_equal_a_plain_search():
     rng = random.Random(0)
     for _ in range(100):
