@@ -13,12 +13,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pulselake.plans import approx, care, clinical, episodes, models, quality, roles, telemetry
+from pulselake.plans import approx, care, charts, clinical, episodes, models, privacy, quality, roles, telemetry
 from pulselake.session import build_session
 from pulselake.sources import ingest
 from pulselake.streaming import jobs as streams
 
-_MODULES = [clinical, telemetry, episodes, care, quality, approx, models, roles, ingest, streams]
+_MODULES = [clinical, telemetry, episodes, care, charts, privacy, quality, approx, models, roles, ingest, streams]
 
 
 def find_job(name: str):

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pulselake.functions import as_utc, format_id, id_number, one_per_id, order_key, patient_to_user, since
 from pulselake.functions import user_to_patient, utc_date
 from pulselake.operators.clinical import DAYS_7, HOURS_24, HYPERTENSIVE_SYSTOLIC
+from pulselake.operators.episodes import spo2_desaturation_events
 from pulselake.operators.quality import EARLIEST_VALID_TIME
 from pulselake.operators.sequences import prefix_max
 from pulselake.operators.telemetry import BLOOD_OXYGEN, HEART_RATE, LOW_SPO2_PERCENT, low_spo2_counts
@@ -271,6 +272,35 @@ FROM w GROUP BY caregiver_id
 """
 
 
+def alert_delivery_audit(readings: DataFrame, mappings: DataFrame, notifications: DataFrame, reads: DataFrame,
+                         unique: bool = False) -> DataFrame:
+    """Which low blood-oxygen notification each of a patient's caregivers got after each episode, if any.
+
+    A notification answers the patient's latest episode that had started when it
+    was sent.  Episodes and notifications share one time line per patient, so
+    nothing is paired by a range condition.
+    """
+    episodes = (spo2_desaturation_events(readings, unique)
+                .select("start_id", "patient_id", "start_time", patient_to_user("patient_id").alias("user_id")))
+    sent = notifications.where((F.lower("notification_type") == "low_spo2") & F.col("user_id").isNotNull()
+                               & F.col("caregiver_id").isNotNull() & F.col("send_time").isNotNull())
+    started = episodes.where(F.col("user_id").isNotNull()).select(
+        "user_id", F.col("start_time").alias("_t"), F.lit(0).alias("_kind"), F.col("start_id").alias("_tie"),
+        F.struct(F.col("start_time").alias("_t"), "start_id").alias("_episode"))
+    line = started.unionByName(sent.select(
+        "user_id", F.col("send_time").alias("_t"), F.lit(1).alias("_kind"), F.col("notification_id").alias("_tie"),
+        "caregiver_id"), allowMissingColumns=True)
+    line = prefix_max(line, ["user_id"], "_t", ["_t", "_kind", "_tie"], F.col("_episode"), "_latest", inclusive=True)
+    first = (line.where((F.col("_kind") == 1) & F.col("_latest").isNotNull())
+             .groupBy(F.col("_latest.start_id").alias("start_id"), "caregiver_id")
+             .agg(F.min(F.struct(F.col("_t").alias("send_time"), F.col("_tie").alias("notification_id"))).alias("_first"))
+             .select("start_id", "caregiver_id", "_first.*")
+             .join(reads.select("notification_id", "read_time"), "notification_id", "left"))
+    return (episodes.join(_care_pairs(mappings), "user_id", "left")
+            .join(first, ["start_id", "caregiver_id"], "left")
+            .select("start_id", "patient_id", "start_time", "caregiver_id", "notification_id", "send_time", "read_time"))
+
+
 def doctor_spo2_alerts(readings: DataFrame, users: DataFrame, doctor_id: str = "Doc001", unique: bool = False,
                        threshold: float = LOW_SPO2_PERCENT) -> DataFrame:
     """Low blood-oxygen alert counts for one doctor's patients, with their names, most alerts first."""

@@ -67,3 +67,9 @@ def notification_response_time(spark: SparkSession, location: str, **params) ->
     t = tables(spark, location)
     return ops.notification_response_time(t.sensor_readings_ts, t.user_caregiver_mapping, t.notification,
                                           t.notification_read, **params)
+
+
+def alert_delivery_audit(spark: SparkSession, location: str, **params) -> DataFrame:
+    t = tables(spark, location)
+    return ops.alert_delivery_audit(t.sensor_readings_ts, t.user_caregiver_mapping, t.notification,
+                                    t.notification_read, **params)
