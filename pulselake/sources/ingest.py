@@ -16,9 +16,7 @@
 from __future__ import annotations
 
 import hashlib
-import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +25,8 @@ from pulselake import schemas
 from pulselake.functions import one_per_id, utc_date
 from pulselake.session import checkpoint_dir, output_root
 from pulselake.sources.sinks import new_run_folder, write_new
-from pulselake.sources.tables import load_table, table_path
+from pulselake.sources.tables import load_table, read_if_exists, table_path
+from pulselake.sources.versioned import current_versions, replace_buckets, rows_in_force
 
 DEVICE_STATE_BUCKETS = 64
 
@@ -47,15 +46,6 @@ def ingested_location(spark: SparkSession, location: str) -> str:
     return f"{output_root(spark)}/ingest/{location_key(location)}"
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-
-
 def touched_values(docs: DataFrame, col: str) -> list:
     """Distinct values of a partition column in a batch (dates or buckets: a short list, never rows)."""
     return [r[0] for r in docs.select(col).distinct().collect()]
@@ -209,37 +199,18 @@ DEVICE_COLUMNS = ["device_id", "user_id", "device_type", "battery_level", "netwo
                   "status_time"]
 
 
-def _current_versions(spark: SparkSession, path: str) -> dict[int, str]:
-    """The version in force of each bucket (one entry per bucket)."""
-    switches = read_if_exists(spark, f"{path}/switches")
-    if switches is None:
-        return {}
-    return {r.bucket: r.version for r in switches.groupBy("bucket").agg(F.max("version").alias("version")).collect()}
-
-
-def _stored_devices(spark: SparkSession, path: str, versions: dict[int, str]) -> DataFrame | None:
-    """The rows in force; Spark lists only the partitions named by ``versions``."""
-    rows = read_if_exists(spark, f"{path}/rows") if versions else None
-    if rows is None:
-        return None
-    in_force = [f"{bucket}/{version}" for bucket, version in versions.items()]
-    return rows.where(F.concat_ws("/", F.col("bucket").cast("string"), "version").isin(in_force))
-
-
 def merge_device_state(spark: SparkSession, devices: DataFrame, status: DataFrame, path: str,
                        buckets: int = DEVICE_STATE_BUCKETS) -> DataFrame:
     """Upsert the latest telemetry into the stored device table at ``path`` and return the table.
 
     Owner, type and activation time always follow ``devices``.  The table
     remembers which documents its battery and status came from, so an older
-    export merged later changes nothing.  Changed buckets are written as a new
-    version beside the old one; the list of switches, appended last in one
-    commit, puts them in force.  Earlier versions stay for readers that still
-    use them.  ``buckets`` must stay the same for one path.
+    export merged later changes nothing.  Only changed buckets are replaced
+    (``sources.versioned``).  ``buckets`` must stay the same for one path.
     """
     checkpoint_dir(spark)
-    versions = _current_versions(spark, path)
-    stored = _stored_devices(spark, path, versions)
+    versions = current_versions(spark, path)
+    stored = rows_in_force(spark, path, versions)
     state = ["device_id", "battery_report", "status_report", "status_time"]
     reports = _reports_by_device(status)
     if stored is not None:
@@ -261,14 +232,8 @@ def merge_device_state(spark: SparkSession, devices: DataFrame, status: DataFram
         for r in stored.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), digest.alias("digest")).collect()}
     changed = [b for b in sorted(new.keys() | old.keys()) if new.get(b) != old.get(b)]
     if changed:
-        number = max((int(v.split("-")[0]) for v in versions.values()), default=0) + 1
-        version = f"{number:012d}-{uuid.uuid4().hex}"
-        (merged.where(F.col("bucket").isin(changed)).withColumn("version", F.lit(version))
-         .hint("rebalance", "bucket").write.mode("append").partitionBy("version", "bucket").parquet(f"{path}/rows"))
-        switches = spark.createDataFrame([(b, version) for b in changed], "bucket int, version string")
-        switches.coalesce(1).write.mode("append").parquet(f"{path}/switches")
-        versions |= dict.fromkeys(changed, version)
-        stored = _stored_devices(spark, path, versions)
+        versions = replace_buckets(spark, merged.where(F.col("bucket").isin(changed)), path, changed, versions)
+        stored = rows_in_force(spark, path, versions)
     return (merged if stored is None else stored).select(*DEVICE_COLUMNS)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,6 +66,15 @@ def load_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict[s
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schemas.ALL_TABLES[name].fields])
 
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
 def load_raw_documents(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a JSON-lines export keeping each document's text in ``doc`` next to its typed fields.
 

@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from pulselake import schemas
 from pulselake.functions import one_per_id, utc_date
 from pulselake.session import checkpoint_dir, output_root
-from pulselake.sources.ingest import location_key, not_stored, read_if_exists
+from pulselake.sources.ingest import location_key, not_stored
+from pulselake.sources.tables import read_if_exists
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from pulselake.sources import ingest
+from pulselake.sources import ingest, versioned
 
 from oracle import assert_same_rows
 
@@ -89,7 +89,7 @@ def test_device_merge_stopped_before_the_switch_keeps_the_old_table(spark, scrat
     t0 = datetime(2026, 5, 1)
     device = [("D1", "U1", "watch", 50, None, None)]
     _device_merge(spark, path, device, [("a", t0, "D1", 80, "online")])
-    before = ingest._current_versions(spark, path)
+    before = versioned.current_versions(spark, path)
     with monkeypatch.context() as stop:
         real = spark.createDataFrame
 
@@ -101,8 +101,8 @@ def test_device_merge_stopped_before_the_switch_keeps_the_old_table(spark, scrat
         stop.setattr(spark, "createDataFrame", fail_at_switch)
         with pytest.raises(RuntimeError):
             _device_merge(spark, path, device, [("b", datetime(2026, 5, 2), "D1", 60, "online")])
-    assert ingest._current_versions(spark, path) == before
-    assert [r.battery_level for r in ingest._stored_devices(spark, path, before).collect()] == [80]
+    assert versioned.current_versions(spark, path) == before
+    assert [r.battery_level for r in versioned.rows_in_force(spark, path, before).collect()] == [80]
     rerun = _device_merge(spark, path, device, [("b", datetime(2026, 5, 2), "D1", 60, "online")])
     assert rerun == {"D1": ("U1", 60, "online", datetime(2026, 5, 2))}
 
