@@ -4,8 +4,9 @@ Three kinds follow from their form: assignments to a password-like name, access
 key IDs, and long hexadecimal runs.  A fourth kind, ``entropy``, finds random
 strings of no known form: each long run of key characters is slid over with a
 window of 20 characters, and the run is a secret from its first to its last
-window whose Shannon entropy reaches the threshold of the run's character
-class.  Counts are kept incrementally, so a step costs the same for any length.
+window whose Shannon entropy reaches the threshold of the window's character
+class.  Random keys of few different characters have less entropy than those of
+many, so each class has its own.  Counts are kept incrementally, so a step costs the same for any length.
 An allow list suppresses runs that only look random, and runs inside a secret
 of a known form are not reported again.
 
@@ -29,9 +30,18 @@ MIN_ASSIGNED = 6
 
 WINDOW = 20
 CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
-# Least entropy in bits per character of a window, by the characters a run is made of.
-HEX_ENTROPY = 3.0
-MIXED_ENTROPY = 3.9
+# Least entropy in bits per character of a window, by the characters it is made of; the first class that fits counts.
+# At least 99 of 100 random windows of a class reach its threshold.
+CLASS_ENTROPY = (
+    (r"^[0-9]+$", 2.4),
+    (r"^(?:[0-9a-f]+|[0-9A-F]+)$", 2.8),
+    (r"^(?=.*[2-7])(?:[A-Z2-7]+|[a-z2-7]+)$", 3.25),
+    (r"^(?=.*[0-9])(?:[A-Z0-9]+|[a-z0-9]+)$", 3.3),
+)
+# Names and paths reach the entropy of random keys: one letter case with separators, or nothing but words and numbers.
+WORDS = r"^(?:[a-z0-9+/_=-]+|[A-Z0-9+/_=-]+|[a-z]*(?:[A-Z]?[a-z]{2,}|[A-Z]{3,}|[0-9]+|[+/_=-]+)*+[A-Z]{0,2}[a-z]?)$"
+WORDS_ENTROPY = 3.9
+MIXED_ENTROPY = 3.6
 # Runs that look random and are not secrets: words and paths without a digit, UUIDs,
 # alphabets written out, and placeholders of documentation.
 ALLOW = (r"^[A-Za-z+/_=-]+$", r"^(?i:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})$", r"(?i)abcdefgh|01234567|12345678",
@@ -78,9 +88,14 @@ def _n_log_n(n: Column) -> Column:
     return F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(F.lit(0.0))
 
 
+def _least_entropy(window: Column) -> Column:
+    """The threshold of a window's character class."""
+    classes = (*CLASS_ENTROPY, (WORDS, WORDS_ENTROPY))
+    return F.coalesce(*[F.when(window.rlike(pattern), F.lit(least)) for pattern, least in classes], F.lit(MIXED_ENTROPY))
+
+
 def _random_part(run: Column) -> Column:
     """Start and end within a run of its windows of high entropy; start is null when there are none."""
-    threshold = F.when(run.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), HEX_ENTROPY).otherwise(MIXED_ENTROPY)
     code = lambda at: F.ascii(F.substring(run, at, F.lit(1))) + 1
 
     def slide(state: Column, at: Column) -> Column:
@@ -93,7 +108,8 @@ def _random_part(run: Column) -> Column:
         total = state["total"] + grown
         counts = F.transform(state["counts"], lambda count, i: count + (i + 1 == entering).cast("int")
                              - (i + 1 == leaving).cast("int"))
-        high = (at >= WINDOW) & (F.lit(math.log2(WINDOW)) - total / WINDOW >= threshold)
+        window = F.substring(run, at - WINDOW + 1, F.lit(WINDOW))
+        high = (at >= WINDOW) & (F.lit(math.log2(WINDOW)) - total / WINDOW >= _least_entropy(window))
         return F.struct(counts.alias("counts"), total.alias("total"),
                         F.coalesce(state["start"], F.when(high, at - WINDOW)).alias("start"),
                         F.when(high, at).otherwise(state["end"]).alias("end"))

@@ -2,6 +2,7 @@
 
 import random
 import re
+import string
 
 import numpy as np
 import pytest
@@ -114,6 +115,26 @@ def test_secrets(spark):  # all credentials here are made up for the test
     assert _spans(spark, f"secret='{value}'")[1] == "assign:0:28"  # not reported twice
 
 
+def test_random_keys_of_every_alphabet_are_found(spark):  # all keys here are made up for the test
+    lower, upper, digits = string.ascii_lowercase, string.ascii_uppercase, string.digits
+    alphabets = {"digits": digits, "hex": digits + "ABCDEF", "base32": upper + "234567", "lower": lower + digits,
+                 "upper": upper + digits, "mixed": lower + upper + digits, "base64": lower + upper + digits + "+/"}
+    rng = random.Random(6)
+    keys = [(name, size, "".join(rng.choices(alphabet, k=size)))
+            for name, alphabet in alphabets.items() for size in (20, 32) for _ in range(400)]
+    table = spark.createDataFrame([k for k in keys if set(k[2]) & set(digits)], "name string, size int, text string")
+    found = secret_scan.secret_spans(table.repartition(8)).groupBy("name", "size").agg(
+        F.avg((F.size("secret_spans") > 0).cast("int")).alias("share"))
+    shares = {(r["name"], r["size"]): round(r["share"], 3) for r in found.collect()}
+    assert len(shares) == 14 and min(shares.values()) >= 0.97, shares
+
+
+def test_names_and_paths_are_no_secrets(spark):
+    for text in ("docs/reports/annual-report-2024", "the-best-10-recipes-of-the-summer", "internationalization-2",
+                 "0000000000000000000001", "20240101000000000000"):
+        assert _spans(spark, text)[1] == "", text
+
+
 def test_quality_measures_against_plain_counts(spark):
     rng = random.Random(4)
     texts = [None, "", " \n", "the end", "a b c d e a b c d e", "x\nx\n \n \nx"] + [
