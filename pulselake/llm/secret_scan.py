@@ -7,8 +7,8 @@ window of 20 characters, and the run is a secret from its first to its last
 window whose Shannon entropy reaches the threshold of the window's character
 class.  Random keys of few different characters have less entropy than those of
 many, so each class has its own.  Counts are kept incrementally, so a step costs the same for any length.
-An allow list suppresses runs that only look random, and runs inside a secret
-of a known form are not reported again.
+An allow list suppresses the pieces of a run that only look random, but not the
+keys beside them.  Runs inside a secret of a known form are not reported again.
 
 Positions are in code points, the end exclusive.  Null texts count as empty and
 have no spans.  Everything is one projection per row: nothing is shuffled.
@@ -17,6 +17,7 @@ have no spans.  Everything is one projection per row: nothing is shuffled.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,10 +43,12 @@ CLASS_ENTROPY = (
 WORDS = r"^(?:[a-z0-9+/_=-]+|[A-Z0-9+/_=-]+|[a-z]*(?:[A-Z]?[a-z]{2,}|[A-Z]{3,}|[0-9]+|[+/_=-]+)*+[A-Z]{0,2}[a-z]?)$"
 WORDS_ENTROPY = 3.9
 MIXED_ENTROPY = 3.6
-# Runs that look random and are not secrets: words and paths without a digit, UUIDs,
-# alphabets written out, and placeholders of documentation.
-ALLOW = (r"^[A-Za-z+/_=-]+$", r"^(?i:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})$", r"(?i)abcdefgh|01234567|12345678",
-         r"(?i)example|sample|placeholder|x{6}")
+# Pieces of a run that look random and are not secrets: UUIDs, alphabets written out, and placeholders of documentation.
+UUID = r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})"
+SAMPLE_KEY = "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY"
+ALLOW = (rf"^{UUID}$", r"(?i)abcdefgh|01234567|12345678", r"(?i)example|sample|placeholder|x{6}")
+# A run's pieces are what stands between separators; the first two forms have separators of their own.
+PIECE = rf"(?<![A-Za-z0-9])(?:{UUID}|{SAMPLE_KEY})(?![A-Za-z0-9])|[A-Za-z0-9]+|[+/_=-]"
 
 
 def _each_match(text: Column, pattern: str, value_group: int = 2) -> Column:
@@ -109,7 +112,7 @@ def _random_part(run: Column) -> Column:
         counts = F.transform(state["counts"], lambda count, i: count + (i + 1 == entering).cast("int")
                              - (i + 1 == leaving).cast("int"))
         window = F.substring(run, at - WINDOW + 1, F.lit(WINDOW))
-        high = (at >= WINDOW) & (F.lit(math.log2(WINDOW)) - total / WINDOW >= _least_entropy(window))
+        high = (at >= WINDOW) & ~window.contains(" ") & (F.lit(math.log2(WINDOW)) - total / WINDOW >= _least_entropy(window))
         return F.struct(counts.alias("counts"), total.alias("total"),
                         F.coalesce(state["start"], F.when(high, at - WINDOW)).alias("start"),
                         F.when(high, at).otherwise(state["end"]).alias("end"))
@@ -121,7 +124,7 @@ def _random_part(run: Column) -> Column:
 
 
 def _high_entropy(text: Column, allow: tuple[str, ...]) -> Column:
-    """Spans of the random parts of all candidate runs that the allow list does not suppress."""
+    """Spans of the random parts of all candidate runs, outside the pieces that the allow list suppresses."""
     def place(state: Column, pair: Column) -> Column:
         start = state["at"] + pair["match"]["gap"]
         part = pair["part"]
@@ -130,11 +133,14 @@ def _high_entropy(text: Column, allow: tuple[str, ...]) -> Column:
                         F.when(part["start"].isNotNull(), F.concat(state["spans"], own))
                         .otherwise(state["spans"]).cast(_SPANS).alias("spans"))
 
+    def benign(piece: Column) -> Column:
+        return reduce(lambda a, b: a | b, [piece.rlike(pattern) for pattern in allow], F.lit(False))
+
     def judged(run: Column) -> Column:
-        benign = F.lit(False)
-        for pattern in allow:
-            benign = benign | run.rlike(pattern)
-        return F.when(~benign, _random_part(run))
+        """The random part of a run with blanks for its benign pieces; words and paths without a digit have none."""
+        pieces = F.transform(F.regexp_extract_all(run, F.lit(PIECE), F.lit(0)),
+                             lambda piece: F.when(benign(piece), F.repeat(F.lit(" "), F.length(piece))).otherwise(piece))
+        return F.transform(F.array(F.array_join(pieces, "")), lambda rest: F.when(rest.rlike("[0-9]"), _random_part(rest)))[0]
 
     runs = F.transform(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), judged)
     pairs = F.arrays_zip(_each_match(text, CANDIDATE).alias("match"), runs.alias("part"))

@@ -129,6 +129,17 @@ def test_random_keys_of_every_alphabet_are_found(spark):  # all keys here are ma
     assert len(shares) == 14 and min(shares.values()) >= 0.97, shares
 
 
+def test_benign_neighbours_hide_no_key(spark):  # all keys here are made up for the test
+    key = "Zx81kQ0vT3mNf7LwPa9YbR2c"
+    uuid = "123e4567-e89b-12d3-a456-426614174000"
+    for before in ("sample_key=", "example/", "user-12345678/", "placeholder_1_", f"{uuid}/"):
+        for text in (before + key, f"{key}/{before}"):
+            (kind, start, end), = (span.split(":") for span in _spans(spark, text)[1].split(","))
+            assert kind == "entropy" and int(start) <= text.index(key) and text.index(key) + len(key) <= int(end), text
+    for text in (f"/files/{uuid}", "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY", "Zx81kQ0vT3mNf7LwEXAMPLE", "sample1/some/other/words"):
+        assert _spans(spark, text)[1] == "", text
+
+
 def test_names_and_paths_are_no_secrets(spark):
     for text in ("docs/reports/annual-report-2024", "the-best-10-recipes-of-the-summer", "internationalization-2",
                  "0000000000000000000001", "20240101000000000000"):
