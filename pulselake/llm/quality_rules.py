@@ -28,6 +28,14 @@ STOP_WORDS = ("the", "of", "and", "to", "in", "a", "is", "that", "it", "was", "f
               "der", "die", "und", "das", "den", "von", "zu", "mit", "sich", "des", "auf", "ist", "im", "dem", "nicht", "ein",
               "de", "la", "le", "et", "les", "des", "en", "un", "du", "une", "que", "est", "pour", "dans",
               "el", "y", "los", "se", "del", "las", "por", "con", "no", "una", "su", "para", "es", "al")
+_PUNCTUATION = ".,;:!?…\"'()[]{}«»„“”‚‘’¿¡*_-–—"
+
+# A word list has hardly any stop words and no sentences.  Shorter texts may lack stop words by chance, and prose in
+# other languages has none of these but still has sentences of a usual length.
+WORD_LIST_MIN_WORDS = 50
+WORD_LIST_STOP_SHARE = 0.01
+SENTENCE_WORDS = (4, 50)
+_SENTENCE_END = r"""[.!?…。！？।؟۔։።]["'”’»)\]]*+(?=[\x20\x09-\x0D]|$)"""
 
 
 @dataclass(frozen=True)
@@ -45,7 +53,7 @@ RULES = (
     Rule("symbols_per_word", most=0.1),
     Rule("exclamations_per_word", most=0.5),
     Rule("letter_word_share", least=0.6),
-    Rule("stop_word_share", least=0.01),
+    Rule("word_list", most=0),
     Rule("duplicate_line_share", most=0.4),
 )
 
@@ -91,16 +99,20 @@ def measures(docs: DataFrame, text_col: str = "text", name: str = "measures") ->
         (size(lines) - size(F.array_distinct(lines))).alias("n_dup_lines"),
         _let(words, _repeated_words).cast("bigint").alias("n_repeat_words"),
         size(F.filter(words, lambda word: word.rlike(r"\p{L}"))).alias("n_letter_words"),
-        size(F.filter(words, lambda word: F.lower(word).isin(*STOP_WORDS))).alias("n_stop_words")))
+        size(F.filter(words, lambda word: F.lower(F.btrim(word, F.lit(_PUNCTUATION))).isin(*STOP_WORDS))).alias("n_stop_words")))
     m = F.col(name)
     per_word = lambda count: m[count] / F.greatest(m["n_words"], F.lit(1))
     word_chars = (m["n_chars"] - m["n_blanks"]).cast("bigint")
+    sentences = F.regexp_count(text, F.lit(_SENTENCE_END))
+    has_sentences = m["n_words"].between(sentences * SENTENCE_WORDS[0], sentences * SENTENCE_WORDS[1])
+    few_stop_words = (m["n_words"] >= WORD_LIST_MIN_WORDS) & (per_word("n_stop_words") < WORD_LIST_STOP_SHARE)
     return base.withColumn(name, F.struct(
         m["n_words"].alias("n_words"), word_chars.alias("word_chars"), m["n_symbols"].alias("n_symbols"),
         m["n_dup_lines"].alias("n_dup_lines"), m["n_repeat_words"].alias("n_repeat_words"),
         (word_chars / F.greatest(m["n_words"], F.lit(1))).alias("mean_word_chars"),
         per_word("n_symbols").alias("symbols_per_word"), per_word("n_exclamations").alias("exclamations_per_word"),
         per_word("n_letter_words").alias("letter_word_share"), per_word("n_stop_words").alias("stop_word_share"),
+        F.when(few_stop_words, (~has_sentences).cast("int")).otherwise(0).alias("word_list"),
         (m["n_dup_lines"] / F.greatest(m["n_lines"], F.lit(1))).alias("duplicate_line_share")))
 
 

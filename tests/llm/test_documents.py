@@ -169,6 +169,24 @@ def test_rules_keep_prose_and_reject_noise(spark):
         True, False, False, False]
 
 
+def test_rules_keep_short_texts_and_other_languages(spark):
+    italian = ("Ieri mattina siamo andati presto al mercato vecchio. Mia sorella voleva comprare mele fresche, pane caldo e "
+               "formaggio. Poi abbiamo incontrato alcuni amici davanti alla chiesa. ")
+    polish = ("Wczoraj rano poszliśmy wcześnie na stary targ. Moja siostra chciała kupić świeże jabłka, ciepły chleb oraz ser. "
+              "Potem spotkaliśmy kilku przyjaciół przed kościołem. Wieczorem wróciliśmy razem pociągiem i długo rozmawialiśmy o "
+              "podróżach. Dziadek opowiadał nam wtedy stare historie ze swojej młodości. Babcia przyniosła herbatę, ciasto i miód. "
+              "Jutro pojedziemy nad jezioro, jeśli pogoda będzie ładna.")
+    keywords = " ".join(f"{a}{b}" for a in ("shoe", "boot", "sock", "belt", "coat", "scarf", "glove", "hat")
+                        for b in ("shop", "sale", "store", "deal", "price", "brand", "outlet", "offer"))
+    texts = ["Cheap flights leave every morning; nobody knows what they wait for.", "Birds sing loudly when early summer mornings bring warm rain.",
+             italian, polish, keywords, keywords + ".", keywords.replace(" ", ". ")]
+    table = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    judged = quality_rules.measures(table).orderBy("id").select(quality_rules.keeps(F.col("measures")), "measures.stop_word_share")
+    kept, shares = zip(*judged.collect())
+    assert kept == (True, True, True, True, False, False, False)
+    assert shares[0] > 0 == shares[1]  # the stop word at the end has a full stop attached
+
+
 def test_fingerprint_is_the_majority_of_shingle_hashes():
     import xxhash
 
