@@ -6,9 +6,9 @@ addresses that this one wrongly clears in a third, and so on until a level errs
 on none.  Walking the levels then answers exactly for every address of the
 corpus, and a page is judged by a few bit tests, without joining the list.
 
-The levels are built from distinct addresses only.  Each is an array of 64-bit
-words of at most ``MAX_FILTER_BITS`` bits; a list too long for that is joined
-by address instead, with the same result.
+The levels are built from distinct addresses only.  A level is dealt by key hash
+over as many filters as keep each near ``MAX_FILTER_BITS`` bits, so lists of any
+length are judged the same way.  Each filter is an array of 64-bit words.
 
 An address is host plus path, without query and fragment.  Rules go first: a rule
 fits its host and all subdomains where the path starts with the rule's, and the
@@ -28,6 +28,7 @@ from pulselake.llm.lineage import cut_lineage
 
 BITS_PER_KEY = 10
 HASHES = 5
+MIN_FILTER_BITS = 1 << 10
 MAX_FILTER_BITS = 1 << 27
 
 
@@ -69,9 +70,10 @@ def fitting_rule(host: Column, path: Column, rules: tuple[UrlRule, ...]) -> Colu
 class BloomCascade:
     """Exact membership of a fixed set among all keys of a known universe."""
 
-    def __init__(self, keys: DataFrame):
-        """``keys`` has each key of the universe once, with a boolean ``listed``; it is read a few times per level."""
-        self._levels: list[DataFrame] = []
+    def __init__(self, keys: DataFrame, max_filter_bits: int = MAX_FILTER_BITS):
+        """``keys`` has each key of the universe once, with a boolean ``listed``; it is read a few times per filter."""
+        self._max_bits = max(max_filter_bits, MIN_FILTER_BITS)
+        self._levels: list[list[DataFrame]] = []
         self._bits: list[int] = []
         encoded, other = keys.where("listed").select("key"), keys.where(~F.col("listed")).select("key")
         while count := encoded.count():
@@ -81,21 +83,37 @@ class BloomCascade:
     def _positions(self, key: Column, level: int) -> list[Column]:
         return [F.pmod(F.xxhash64(key, F.lit(level * HASHES + i)), F.lit(self._bits[level])) for i in range(HASHES)]
 
+    @staticmethod
+    def _part(key: Column, level: int, parts: int) -> Column:
+        """Which of a level's filters has the key; the hash differs from those of the positions."""
+        return F.pmod(F.xxhash64(key, F.lit(-1 - level)), F.lit(parts))
+
     def _add_level(self, keys: DataFrame, count: int) -> None:
-        session, level = keys.sparkSession, len(self._levels)
-        self._bits.append(64 * -(-count * BITS_PER_KEY // 64))
+        level, parts = len(self._levels), -(-count * BITS_PER_KEY // self._max_bits)
+        self._bits.append(64 * -(-count * BITS_PER_KEY // (64 * parts)))
+        self._levels.append([self._filter(keys.where(self._part(F.col("key"), level, parts) == part) if parts > 1 else keys, level)
+                             for part in range(parts)])
+
+    def _filter(self, keys: DataFrame, level: int) -> DataFrame:
+        """One row with the filter's words."""
         positions = keys.select(F.explode(F.array(*self._positions(F.col("key"), level))).alias("at"))
         words = (positions.groupBy(F.expr("at div 64").alias("word"))
                  .agg(F.bit_or(F.expr("shiftleft(1L, cast(at % 64 as int))")).alias("bits")).collect())
         filled = [0] * (self._bits[level] // 64)
         for row in words:
             filled[row.word] = row.bits
-        self._levels.append(session.createDataFrame([(filled,)], "words array<bigint>"))
+        return keys.sparkSession.createDataFrame([(filled,)], "words array<bigint>")
 
     def _hit(self, key: Column, level: int) -> Column:
-        words = self._levels[level].scalar()
-        return reduce(lambda a, b: a & b, [F.getbit(F.get(words, (at / 64).cast("int")), (at % 64).cast("int")) == 1
-                                           for at in self._positions(key, level)])
+        def in_filter(words: Column) -> Column:
+            return reduce(lambda a, b: a & b, [F.getbit(F.get(words, (at / 64).cast("int")), (at % 64).cast("int")) == 1
+                                               for at in self._positions(key, level)])
+
+        filters = self._levels[level]
+        hit = in_filter(filters[-1].scalar())
+        for part in reversed(range(len(filters) - 1)):
+            hit = F.when(self._part(key, level, len(filters)) == part, in_filter(filters[part].scalar())).otherwise(hit)
+        return hit
 
     def contains(self, key: Column) -> Column:
         """Whether a key of the universe is listed."""
@@ -121,9 +139,6 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: tuple[UrlRule, ...] =
                        .where("found").select("key", "listed"))
     judged = judged.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
     address = F.concat("host", "path")
-    if keys.where("listed").count() * BITS_PER_KEY <= max_filter_bits:
-        judged = judged.withColumn("blocked", BloomCascade(keys).contains(address))
-    else:
-        judged = judged.join(keys, address == keys.key).withColumn("blocked", F.col("listed"))
+    judged = judged.withColumn("blocked", BloomCascade(keys, max_filter_bits).contains(address))
     verdict = F.coalesce(F.col("fit.verdict"), F.when(F.col("blocked"), "block").otherwise("allow"))
     return judged.select(id_col, "host", "path", F.col("fit.rule").alias("rule"), verdict.alias("verdict"))

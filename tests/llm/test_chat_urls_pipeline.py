@@ -30,8 +30,10 @@ def test_url_cascade_is_exact_and_rules_go_first(spark):
     listed = spark.createDataFrame([(f"host{i % 7}.example.org/p/{i}",) for i in range(0, 3000, 5)] + [(None,), ("unused/",)],
                                    "address string")
     rules = (url_filter.UrlRule("block", "net", "/es/"), url_filter.UrlRule("allow", "host1.example.org", "/p/1"))
-    for bits in (url_filter.MAX_FILTER_BITS, 0):  # the cascade, and the join for lists beyond its size
-        for row in url_filter.judge_urls(pages, listed, rules, max_filter_bits=bits).collect():
+    for bits in (url_filter.MAX_FILTER_BITS, 0):  # one filter a level, and several
+        judged = url_filter.judge_urls(pages, listed, rules, max_filter_bits=bits)
+        assert "Join" not in judged._jdf.queryExecution().optimizedPlan().toString()
+        for row in judged.collect():
             ruled = row.host == "host1.example.org" and row.path.startswith("/p/1")
             want = "allow" if ruled else "block" if row.page_id == -3 or row.page_id >= 0 and row.page_id % 5 == 0 else "allow"
             assert row.verdict == want and (row.rule is not None) == (ruled or row.page_id == -3)
