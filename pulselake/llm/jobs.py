@@ -1,7 +1,7 @@
 """Jobs over a folder of corpus tables: each applies one operator to its whole table.
 
 Tables are Parquet under one location: ``documents`` (doc_id, text, lang),
-``benchmark`` (item_id, text).  Tokenizer files come from the folder given, by
+``benchmark`` (item_id, text), ``labels`` (doc_id, quality, toxic).  Tokenizer files come from the folder given, by
 default the one that the environment variable TOKENIZER_DIR names.
 """
 
@@ -10,11 +10,11 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulselake.llm import (byte_bpe, decontamination, language_id, quality_rules, secret_scan, simhash_dedup,
-                           token_store, wordpiece_counts)
+from pulselake.llm import (byte_bpe, decontamination, filter_audit, language_id, lexical_search, quality_rules,
+                           secret_scan, simhash_dedup, token_store, toxicity, wordpiece_counts)
 from pulselake.session import output_root
 
 
@@ -26,6 +26,11 @@ def _tokenizer_file(name: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _held_out(doc_id: Column) -> Column:
+    """A fixed third of the documents, kept out of training to measure models on."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+
+
 def corpus_token_ids(spark: SparkSession, location: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Store the corpus as token IDs and read back each document's place, length and checksum."""
     folder = f"{output_root(spark)}/token_store/{uuid.uuid4().hex}"
@@ -45,7 +50,7 @@ def benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:
 def document_languages(spark: SparkSession, location: str) -> DataFrame:
     """Predict every document's language, learning from two thirds of the labelled ones."""
     docs = _table(spark, location, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    held_out = _held_out(F.col("doc_id"))
     model = language_id.train(docs.where(~held_out))
     predicted = docs.select("doc_id", held_out.alias("held_out"),
                             language_id.predict(F.col("text"), model, spark).alias("predicted"))
@@ -92,3 +97,28 @@ def document_quality(spark: SparkSession, location: str) -> DataFrame:
     return judged.select("doc_id", *[m[name].alias(name) for name in (
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
         quality_rules.base_failed(m).alias("base_failed"), quality_rules.keeps(m).alias("kept"))
+
+
+def filter_interactions(spark: SparkSession, location: str) -> DataFrame:
+    """What five common filters remove from every source in each order, and how much labelled text is lost or caught."""
+    labels = _table(spark, location, "labels").groupBy(F.col("doc_id").alias("id")).agg(
+        F.max(F.col("quality") == 1).alias("good_lost"), F.max(F.col("toxic") == 1).alias("toxic_lost"))
+    failed = filter_audit.failed_filters(_table(spark, location, "documents")).join(labels, "id", "left")
+    return filter_audit.order_report(failed.fillna(False, ["good_lost", "toxic_lost"]), flags=("good_lost", "toxic_lost"))
+
+
+def document_toxicity(spark: SparkSession, location: str) -> DataFrame:
+    """Toxicity of every document with its offending spans, learnt from two thirds of the labelled ones."""
+    docs = _table(spark, location, "documents")
+    labels = _table(spark, location, "labels").where(~_held_out(F.col("doc_id")))
+    model = toxicity.train(docs, labels)
+    judged = docs.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"),
+                         toxicity.judge(F.col("text"), model, spark).alias("judged"))
+    return judged.select("doc_id", "held_out", F.col("judged.score").alias("score"),
+                         (F.col("judged.score") >= toxicity.TOXIC_FROM).cast("int").alias("predicted"),
+                         F.col("judged.spans").alias("spans"))
+
+
+def benchmark_sources(spark: SparkSession, location: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.ranked_documents(_table(spark, location, "documents"), _table(spark, location, "benchmark"))
