@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from pulselake.functions import as_utc
 from pulselake.functions.expressions import MICROS_PER_DAY
-from pulselake.operators.shaping import category_share
+from pulselake.operators.shaping import bar_series, category_share, line_series
 from pulselake.plans import clinical, telemetry
 
 
@@ -31,6 +31,14 @@ def _points(query: str, chart: str, df: DataFrame, value: str, x: str | None = N
         F.col(value).cast("double").alias("value"), text(share).cast("double").alias("share"))
 
 
+def _line(query: str, df: DataFrame, x: str, value: str, series: str | None = None) -> DataFrame:
+    return _points(query, "line", line_series(df, x, value, series), value, x=x, series=series)
+
+
+def _bars(query: str, df: DataFrame, label: str, value: str) -> DataFrame:
+    return _points(query, "bar", bar_series(df, label, value), value, label=label)
+
+
 def dashboard_chart_data(spark: SparkSession, location: str, now: datetime | str | None = None) -> DataFrame:
     """One row per point of each saved query's chart, all with the same ``now``.
 
@@ -40,17 +48,12 @@ def dashboard_chart_data(spark: SparkSession, location: str, now: datetime | str
     now = as_utc(now)
     statuses = telemetry.network_status_distribution(spark, location)
     charts = [
-        _points("daily_heart_rate", "line", clinical.daily_heart_rate(spark, location, now=now),
-                "avg_heart_rate", x="record_date"),
-        _points("minutely_heart_rate", "line", telemetry.minutely_heart_rate(spark, location), "avg_hr", x="minute"),
-        _points("daily_battery", "line", telemetry.daily_battery(spark, location), "avg_battery", x="day",
-                series="device_id"),
-        _points("hypertensive_patients", "bar", clinical.hypertensive_patients(spark, location, now=now),
-                "avg_systolic_bp", label="user_name"),
-        _points("low_battery_devices", "bar", clinical.low_battery_devices(spark, location), "battery_level",
-                label="device_id"),
-        _points("low_spo2_alerts", "bar", telemetry.low_spo2_alerts(spark, location), "alert_count",
-                label="patient_id"),
+        _line("daily_heart_rate", clinical.daily_heart_rate(spark, location, now=now), "record_date", "avg_heart_rate"),
+        _line("minutely_heart_rate", telemetry.minutely_heart_rate(spark, location), "minute", "avg_hr"),
+        _line("daily_battery", telemetry.daily_battery(spark, location), "day", "avg_battery", series="device_id"),
+        _bars("hypertensive_patients", clinical.hypertensive_patients(spark, location, now=now), "user_name", "avg_systolic_bp"),
+        _bars("low_battery_devices", clinical.low_battery_devices(spark, location), "device_id", "battery_level"),
+        _bars("low_spo2_alerts", telemetry.low_spo2_alerts(spark, location), "patient_id", "alert_count"),
         _points("network_status_distribution", "pie", category_share(statuses, "network_status", "device_count"),
                 "device_count", label="network_status", share="share"),
     ]

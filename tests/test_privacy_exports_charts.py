@@ -91,15 +91,15 @@ def test_research_extract_links_both_stores_under_one_pseudonym(spark):
     assert not {r.person_key for r in rows} & {r.person_key for r in extract("two")}
 
 
-def test_exports_are_read_in_every_form_and_bad_lines_set_aside(spark, scratch):
+def test_exports_are_read_in_every_form_and_bad_lines_set_aside(spark, tmp_path):
     good = ['{"_id": {"$oid": "a"}, "timestamp": {"$date": "2026-03-01T00:00:00.123987Z"}, "battery_level": 79, "device_id": ""}',
             '{"_id": {"$oid": "b"}, "timestamp": {"$date": {"$numberLong": "1772323200123"}}, "battery_level": {"$numberInt": "79"}}',
             '{"_id": {"$oid": "b"}, "timestamp": {"$date": "2026-03-01T00:00:00.123Z"}, "battery_level": 79, "network_status": null}',
             '{"_id": "c", "timestamp": {"$date": "2026-03-01T01:00:00.123+01:00"}, "battery_level": null}']
     bad = ["not json", "[1]", '{"_id": {"$oid": "d"}}', '{"timestamp": {"$date": "2026-03-01T00:00:00Z"}}', '{"_id": {"$oid": "e"']
-    spark.createDataFrame([(line,) for line in good + bad], "value string").write.text(f"{scratch}/export")
-    folder = f"{scratch}/imported"
-    rows = import_document_exports(spark, {"device_status_ts": f"{scratch}/export"}, folder).withColumn(
+    spark.createDataFrame([(line,) for line in good + bad], "value string").write.text(f"{tmp_path}/export")
+    folder = f"{tmp_path}/imported"
+    rows = import_document_exports(spark, {"device_status_ts": f"{tmp_path}/export"}, folder).withColumn(
         "ms", F.unix_micros("timestamp")).collect()
     assert sorted((r._id, r.ms, r.battery_level, r.device_id) for r in rows) == [
         ("a", 1772323200123000, 79, ""), ("b", 1772323200123000, 79, None), ("c", 1772323200123000, None, None)]

@@ -72,3 +72,22 @@ def test_coerce_timestamps_leaves_empty_columns_and_other_forms_as_text(spark):
 def test_mean_pivot_with_one_column(spark):
     df = spark.createDataFrame([("a", "x", 1.0), ("a", "x", 3.0), ("b", "x", None)], "r string, c string, v double")
     assert [tuple(row) for row in shaping.mean_pivot(df, "r", "c", "v").collect()] == [("a", 2.0)]
+
+
+def test_nested_results_become_chart_points(spark):
+    """As a document store answers: the group key nested, times as text."""
+    rows = [(("2026-03-02T00:00:00Z", "D2"), 80.0), (("2026-03-03T00:00:00Z", "D1"), 60.0), (("2026-03-02T00:00:00Z", "D1"), 70.0),
+            (("2026-03-02T00:00:00Z", None), None)]
+    flat = shaping.coerce_timestamps(shaping.flatten(spark.createDataFrame(rows, "_id struct<day:string, device_id:string>, avg double")))
+    assert flat.dtypes == [("_id.day", "timestamp"), ("_id.device_id", "string"), ("avg", "double")]
+    day = dt.datetime(2026, 3, 2)
+    line = shaping.line_series(flat.where("avg IS NOT NULL"), "_id.day", "avg", "_id.device_id")
+    assert [tuple(row) for row in line.collect()] == [("D1", day, 70.0), ("D1", day + dt.timedelta(1), 60.0), ("D2", day, 80.0)]
+    bars = {row["_id.device_id"]: row.avg for row in shaping.bar_series(flat, "_id.device_id", "avg").collect()}
+    assert bars == {"D1": 130.0, "D2": 80.0, None: None}
+    shares = shaping.category_share(flat, "_id.device_id", "avg").where("avg > 100").first()
+    assert (shares["_id.device_id"], round(shares.share, 6)) == ("D1", round(130 / 210, 6))
+    matrix = shaping.mean_pivot(flat, "_id.device_id", "_id.day", "avg")
+    assert matrix.columns[0] == "_id.device_id" and [tuple(row) for row in matrix.collect()] == [("D1", 70.0, 60.0), ("D2", 80.0, None)]
+    totals = {tuple(row) for row in shaping.hierarchy_totals(flat, ["_id.day", "_id.device_id"], "avg").where("total > 100").collect()}
+    assert totals == {(1, day, None, 150.0)}
