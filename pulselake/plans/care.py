@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulselake.operators import assignment
 from pulselake.operators import care as ops
 from pulselake.sources import tables
 
@@ -73,3 +74,8 @@ def alert_delivery_audit(spark: SparkSession, location: str, **params) -> DataFr
     t = tables(spark, location)
     return ops.alert_delivery_audit(t.sensor_readings_ts, t.user_caregiver_mapping, t.notification,
                                     t.notification_read, **params)
+
+
+def care_assignment_plan(spark: SparkSession, location: str) -> DataFrame:
+    t = tables(spark, location)
+    return assignment.care_assignment_plan(spark, t.user_caregiver_mapping, t.caregivers)
