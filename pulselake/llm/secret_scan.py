@@ -6,7 +6,8 @@ strings of no known form: each long run of key characters is slid over with a
 window of 20 characters, and the run is a secret from its first to its last
 window whose Shannon entropy reaches the threshold of the window's character
 class.  Random keys of few different characters have less entropy than those of
-many, so each class has its own.  Counts are kept incrementally, so a step costs the same for any length.
+many, so each class has its own.  Counts are kept incrementally, and long runs are scanned in overlapping
+pieces, so a step costs the same for any length.
 An allow list suppresses the pieces of a run that only look random, but not the
 keys beside them.  Runs inside a secret of a known form are not reported again.
 
@@ -30,6 +31,7 @@ HEX = r"[0-9a-f]{24,}"
 MIN_ASSIGNED = 6
 
 WINDOW = 20
+STRETCH = 256  # windows scanned together
 CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 # Least entropy in bits per character of a window, by the characters it is made of; the first class that fits counts.
 # At least 99 of 100 random windows of a class reach its threshold.
@@ -97,21 +99,24 @@ def _least_entropy(window: Column) -> Column:
     return F.coalesce(*[F.when(window.rlike(pattern), F.lit(least)) for pattern, least in classes], F.lit(MIXED_ENTROPY))
 
 
-def _random_part(run: Column) -> Column:
-    """Start and end within a run of its windows of high entropy; start is null when there are none."""
-    code = lambda at: F.ascii(F.substring(run, at, F.lit(1))) + 1
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and use it in ``body``."""
+    return F.transform(F.array(value), body)[0]
 
-    def slide(state: Column, at: Column) -> Column:
-        """Count the character at ``at`` in and the one that leaves the window out."""
-        entering, leaving = code(at), F.when(at > WINDOW, code(at - WINDOW)).otherwise(0)
+
+def _high_windows(stretch: Column) -> Column:
+    """Where the first window of high entropy starts and the last one ends in a short text; null when there are none."""
+    def slide(state: Column, step: Column) -> Column:
+        """Count the entering character in and the one that leaves the window out."""
+        at, entering, leaving = step["at"], step["entering"], step["leaving"]
         n = F.element_at(state["counts"], entering)
-        gone = F.when(at > WINDOW, F.element_at(state["counts"], F.greatest(leaving, F.lit(1))))
+        gone = F.when(leaving > 0, F.element_at(state["counts"], F.greatest(leaving, F.lit(1))))
         grown = F.when(entering == leaving, F.lit(0.0)).otherwise(
             _n_log_n(n + 1) - _n_log_n(n) + F.coalesce(_n_log_n(gone - 1) - _n_log_n(gone), F.lit(0.0)))
         total = state["total"] + grown
         counts = F.transform(state["counts"], lambda count, i: count + (i + 1 == entering).cast("int")
                              - (i + 1 == leaving).cast("int"))
-        window = F.substring(run, at - WINDOW + 1, F.lit(WINDOW))
+        window = F.substring(stretch, at - WINDOW + 1, F.lit(WINDOW))
         high = (at >= WINDOW) & ~window.contains(" ") & (F.lit(math.log2(WINDOW)) - total / WINDOW >= _least_entropy(window))
         return F.struct(counts.alias("counts"), total.alias("total"),
                         F.coalesce(state["start"], F.when(high, at - WINDOW)).alias("start"),
@@ -119,8 +124,23 @@ def _random_part(run: Column) -> Column:
 
     start = F.struct(F.array_repeat(F.lit(0), 129).alias("counts"), F.lit(0.0).alias("total"),
                      F.lit(None).cast("int").alias("start"), F.lit(None).cast("int").alias("end"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(run)), start, slide,
-                       lambda state: F.struct(state["start"].alias("start"), state["end"].alias("end")))
+    codes = F.transform(F.sequence(F.lit(1), F.length(stretch)), lambda at: F.ascii(F.substring(stretch, at, F.lit(1))) + 1)
+    steps = _let(codes, lambda codes: F.transform(codes, lambda code, i: F.struct(
+        (i + 1).alias("at"), code.alias("entering"), F.coalesce(F.get(codes, i - WINDOW), F.lit(0)).alias("leaving"))))
+    return F.aggregate(steps, start, slide, lambda state: F.struct(state["start"].alias("start"), state["end"].alias("end")))
+
+
+def _random_part(run: Column) -> Column:
+    """Start and end within a run of its windows of high entropy; start is null when there are none."""
+    def scanned(chunks: Column) -> Column:
+        """Each chunk with as much of the next one as the windows that start in it reach."""
+        return F.transform(chunks, lambda chunk, i: _let(
+            F.concat(chunk, F.left(F.coalesce(F.get(chunks, i + 1), F.lit("")), F.lit(WINDOW - 1))),
+            lambda stretch: _let(_high_windows(stretch), lambda part: F.struct(
+                (part["start"] + i * STRETCH).alias("start"), (part["end"] + i * STRETCH).alias("end")))))
+
+    parts = _let(F.regexp_extract_all(run, F.lit(f".{{1,{STRETCH}}}"), F.lit(0)), scanned)
+    return _let(parts, lambda parts: F.struct(F.array_min(parts["start"]).alias("start"), F.array_max(parts["end"]).alias("end")))
 
 
 def _high_entropy(text: Column, allow: tuple[str, ...]) -> Column:

@@ -1,8 +1,11 @@
 """Near-duplicates, leaks, languages, secrets and quality rules on small tables, odd rows included."""
 
+import math
 import random
 import re
 import string
+import time
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -140,6 +143,44 @@ def test_benign_neighbours_hide_no_key(spark):  # all keys here are made up for
         assert _spans(spark, text)[1] == "", text
 
 
+def _plain_random_part(run):
+    """First start and last end of the windows whose entropy reaches their class's threshold."""
+    found = []
+    for start in range(len(run) - secret_scan.WINDOW + 1):
+        window = run[start:start + secret_scan.WINDOW]
+        entropy = -sum(n / len(window) * math.log2(n / len(window)) for n in Counter(window).values())
+        classes = (*secret_scan.CLASS_ENTROPY, (secret_scan.WORDS, secret_scan.WORDS_ENTROPY))
+        if entropy >= next((least for pattern, least in classes if re.search(pattern, window)), secret_scan.MIXED_ENTROPY):
+            found.append(start)
+    return [(found[0], found[-1] + secret_scan.WINDOW)] if found else []
+
+
+def test_random_parts_of_long_runs_equal_a_plain_scan(spark):  # all runs are made up for the test
+    rng = random.Random(10)
+    runs = []
+    for size in (20, 21, 255, 256, 257, 275, 276, 530, 1500, 3000):
+        dull = lambda n: "".join(rng.choice("aB1") for _ in range(n))
+        key = "".join(rng.choice(string.ascii_letters + string.digits) for _ in range(min(size, 30)))
+        at = rng.randrange(size - len(key) + 1)
+        runs += [dull(at) + key + dull(size - at - len(key)), dull(size)]
+    table = spark.createDataFrame(list(enumerate(runs)), "doc_id int, text string")
+    for row in secret_scan.secret_spans(table, allow=()).collect():
+        want = _plain_random_part(row.text) if re.search("[0-9]", row.text) else []
+        assert [(span.start, span.end) for span in row.secret_spans if secret_scan.KINDS[span.rank] == "entropy"] == want
+
+
+def test_time_for_a_run_grows_with_its_length(spark):
+    def seconds(size):
+        rng = random.Random(size)
+        run = "".join(rng.choice(string.ascii_letters + string.digits) for _ in range(size))
+        start = time.perf_counter()
+        assert secret_scan.secret_spans(spark.createDataFrame([(run,)], "text string")).first().secret_spans[0].end == size
+        return time.perf_counter() - start
+
+    seconds(10_000)
+    assert seconds(100_000) < 12 * max(seconds(10_000), 1)
+
+
 def test_names_and_paths_are_no_secrets(spark):
     for text in ("docs/reports/annual-report-2024", "the-best-10-recipes-of-the-summer", "internationalization-2",
                  "0000000000000000000001", "20240101000000000000"):
