@@ -8,7 +8,9 @@ corpus, and a page is judged by a few bit tests, without joining the list.
 
 The levels are built from distinct addresses only.  A level is dealt by key hash
 over as many filters as keep each near ``MAX_FILTER_BITS`` bits, so lists of any
-length are judged the same way.  Each filter is an array of 64-bit words.
+length are judged the same way.  Each filter is an array of 64-bit words, put together
+by an aggregate; its size is bounded, and every executor holds all of them.  Keys are
+SHA-256 digests of addresses: nobody can write two addresses that no level tells apart.
 
 An address is host plus path, without query and fragment.  Rules go first: a rule
 fits its host and all subdomains where the path starts with the rule's, and the
@@ -56,13 +58,17 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def digest(address: Column) -> Column:
+    return F.unhex(F.sha2(address, 256))
+
+
 def fitting_rule(host: Column, path: Column, rules: tuple[UrlRule, ...]) -> Column:
     """Struct (rule, verdict) of the longest rule that fits, or null."""
     def fits(rule: UrlRule) -> Column:
         return ((host == rule.host) | host.endswith("." + rule.host)) & path.startswith(rule.path)
 
     longest_first = sorted(rules, key=lambda rule: -len(rule.name))
-    return F.coalesce(F.lit(None), *[F.when(fits(rule), F.struct(F.lit(rule.name).alias("rule"),
+    return F.coalesce(F.lit(None).cast("struct<rule:string,verdict:string>"), *[F.when(fits(rule), F.struct(F.lit(rule.name).alias("rule"),
                                                                  F.lit(rule.verdict).alias("verdict")))
                                      for rule in longest_first])
 
@@ -71,7 +77,7 @@ class BloomCascade:
     """Exact membership of a fixed set among all keys of a known universe."""
 
     def __init__(self, keys: DataFrame, max_filter_bits: int = MAX_FILTER_BITS):
-        """``keys`` has each key of the universe once, with a boolean ``listed``; it is read a few times per filter."""
+        """``keys`` has the digest of each key of the universe once, with a boolean ``listed``; it is read a few times per filter."""
         self._max_bits = max(max_filter_bits, MIN_FILTER_BITS)
         self._levels: list[list[DataFrame]] = []
         self._bits: list[int] = []
@@ -81,12 +87,13 @@ class BloomCascade:
             encoded, other = other.where(self._hit(F.col("key"), len(self._levels) - 1)), encoded
 
     def _positions(self, key: Column, level: int) -> list[Column]:
-        return [F.pmod(F.xxhash64(key, F.lit(level * HASHES + i)), F.lit(self._bits[level])) for i in range(HASHES)]
+        # The number goes first and seeds the key's hash, so digests that collide on one level part on another.
+        return [F.pmod(F.xxhash64(F.lit(level * HASHES + i), key), F.lit(self._bits[level])) for i in range(HASHES)]
 
     @staticmethod
     def _part(key: Column, level: int, parts: int) -> Column:
         """Which of a level's filters has the key; the hash differs from those of the positions."""
-        return F.pmod(F.xxhash64(key, F.lit(-1 - level)), F.lit(parts))
+        return F.pmod(F.xxhash64(F.lit(-1 - level), key), F.lit(parts))
 
     def _add_level(self, keys: DataFrame, count: int) -> None:
         level, parts = len(self._levels), -(-count * BITS_PER_KEY // self._max_bits)
@@ -95,14 +102,12 @@ class BloomCascade:
                              for part in range(parts)])
 
     def _filter(self, keys: DataFrame, level: int) -> DataFrame:
-        """One row with the filter's words."""
+        """One row with the filter's words, put together by an aggregate."""
         positions = keys.select(F.explode(F.array(*self._positions(F.col("key"), level))).alias("at"))
-        words = (positions.groupBy(F.expr("at div 64").alias("word"))
-                 .agg(F.bit_or(F.expr("shiftleft(1L, cast(at % 64 as int))")).alias("bits")).collect())
-        filled = [0] * (self._bits[level] // 64)
-        for row in words:
-            filled[row.word] = row.bits
-        return keys.sparkSession.createDataFrame([(filled,)], "words array<bigint>")
+        filled = positions.select(F.expr("at div 64").alias("word"), F.expr("shiftleft(1L, cast(at % 64 as int))").alias("bits"))
+        empty = keys.sparkSession.range(self._bits[level] // 64).select(F.col("id").alias("word"), F.lit(0).cast("bigint").alias("bits"))
+        words = filled.unionByName(empty).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+        return cut_lineage(words.agg(F.array_sort(F.collect_list(F.struct("word", "bits")))["bits"].alias("words")))
 
     def _hit(self, key: Column, level: int) -> Column:
         def in_filter(words: Column) -> Column:
@@ -116,7 +121,7 @@ class BloomCascade:
         return hit
 
     def contains(self, key: Column) -> Column:
-        """Whether a key of the universe is listed."""
+        """Whether the digest of a key of the universe is listed."""
         answer = F.lit(len(self._levels) % 2 == 1)
         for level in reversed(range(len(self._levels))):
             answer = F.when(self._hit(key, level), answer).otherwise(F.lit(level % 2 == 1))
@@ -131,14 +136,14 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: tuple[UrlRule, ...] =
     """
     host, path = url_host(F.col(url_col)), url_path(F.col(url_col))
     judged = pages.select(F.col(id_col), host.alias("host"), path.alias("path"))
-    universe = judged.select(F.concat("host", "path").alias("key"), F.lit(True).alias("found"), F.lit(False).alias("listed"))
+    universe = judged.select(digest(F.concat("host", "path")).alias("key"), F.lit(True).alias("found"), F.lit(False).alias("listed"))
     named = listed.where(F.col("address").isNotNull()).select(
-        F.col("address").alias("key"), F.lit(False).alias("found"), F.lit(True).alias("listed"))
+        digest(F.col("address")).alias("key"), F.lit(False).alias("found"), F.lit(True).alias("listed"))
     keys = cut_lineage(universe.unionByName(named).groupBy("key")
                        .agg(F.max("found").alias("found"), F.max("listed").alias("listed"))
                        .where("found").select("key", "listed"))
     judged = judged.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
-    address = F.concat("host", "path")
-    judged = judged.withColumn("blocked", BloomCascade(keys, max_filter_bits).contains(address))
+    judged = judged.withColumn("digest", digest(F.concat("host", "path")))
+    judged = judged.withColumn("blocked", BloomCascade(keys, max_filter_bits).contains(F.col("digest")))
     verdict = F.coalesce(F.col("fit.verdict"), F.when(F.col("blocked"), "block").otherwise("allow"))
     return judged.select(id_col, "host", "path", F.col("fit.rule").alias("rule"), verdict.alias("verdict"))

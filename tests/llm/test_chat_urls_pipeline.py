@@ -40,6 +40,16 @@ def test_url_cascade_is_exact_and_rules_go_first(spark):
     assert url_filter.judge_urls(pages.limit(0), listed, rules).count() == 0
 
 
+def test_addresses_with_equal_hashes_are_told_apart(spark):
+    """Two made-up addresses whose 64-bit hashes are equal under many seeds."""
+    alike = ["example.org/aaaaaaaaaaaaaaaaaaaaS4R~R:WVbbbbbbbbbbbbbbbbbbbbbbbb+T*qG+~mbbbbbbbbbbbbbbbbbbbbbbbb",
+             "example.org/aaaaaaaaaaaaaaaaaaaaJVEUxpoXbbbbbbbbbbbbbbbbbbbbbbbbD~~$fG@_bbbbbbbbbbbbbbbbbbbbbbbb"]
+    pages = spark.createDataFrame([(i, f"https://{address}") for i, address in enumerate(alike)], "page_id bigint, url string")
+    assert pages.select(F.xxhash64(F.lit(1), F.substring("url", 9, 1000))).distinct().count() == 1
+    judged = url_filter.judge_urls(pages, spark.createDataFrame([(alike[0],)], "address string"))
+    assert {r.page_id: r.verdict for r in judged.collect()} == {0: "block", 1: "allow"}
+
+
 def _stage(name):
     return dict(corpus_pipeline.STAGES)[name]
 
