@@ -16,11 +16,11 @@ that tie go to the alphabetically first.
 from __future__ import annotations
 
 import math
-import re
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,8 +29,8 @@ MAX_TRAINING_TEXTS = 20_000
 MAX_ENTRIES = 50_000  # of each table and language
 LONGEST_GRAM = 5
 
-_WORD = re.compile(r"[^\W\d_]+")
-_WORD_SQL = r"\p{L}+"
+_LETTERS = r"\p{L}+"
+_WORD = regex.compile(_LETTERS)
 _CACHED_WORDS = 200_000
 
 
@@ -84,15 +84,24 @@ def _log_frequencies(counts: DataFrame, languages: list[str]) -> dict[int, dict[
     return tables
 
 
-def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
+def sample_threshold(most: int, total: int) -> int:
+    """Of ``total`` rows, about ``most`` have a 63-bit hash below this, however many there are."""
+    return min((1 << 63) - 1, most * (1 << 63) // max(1, total))
+
+
+def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
           max_texts: int = MAX_TRAINING_TEXTS) -> LanguageModel:
-    """Learn the tables from labelled texts; above ``max_texts`` of them, from a sample of about that size."""
+    """Learn the tables from labelled texts; above ``max_texts`` of them, from a sample of about that size.
+
+    The hash that samples covers ``id_col`` too, so a much-copied text enters with its share of copies, not with all.
+    """
     usable = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    share = min(1.0, max_texts / max(1, usable.count()))
-    if share < 1:
-        usable = usable.where(F.pmod(F.xxhash64(text_col), F.lit(1 << 20)) < int(share * (1 << 20)))
+    total = usable.count()
+    if total > max_texts:
+        place = F.shiftrightunsigned(F.xxhash64(id_col, text_col), 1)
+        usable = usable.where(place < sample_threshold(max_texts, total))
     words = (usable.select(F.col(lang_col).alias("lang"),
-                           F.explode(F.regexp_extract_all(F.lower(text_col), F.lit(_WORD_SQL), F.lit(0))).alias("entry"))
+                           F.explode(F.regexp_extract_all(F.lower(text_col), F.lit(_LETTERS), F.lit(0))).alias("entry"))
              .groupBy("lang", "entry").agg(F.count(F.lit(1)).alias("n")).persist())
     padded = F.concat(F.lit("_"), F.col("entry"), F.lit("_"))
     lengths = F.sequence(F.lit(1), F.lit(LONGEST_GRAM))
