@@ -65,8 +65,24 @@ def test_leaks_are_found_in_long_texts_and_partial_copies(spark):
                                   "item_id bigint, text string")
     found = {r.doc_id: list(r.item_ids) for r in decontamination.contaminated_documents(texts, tests).collect()}
     assert found == {0: [3], 4: [7]}
-    blocks = texts.select("doc_id", decontamination.contained_items(F.col("text"), tests, block_chars=300).alias("found"))
-    assert {r.doc_id: [f.item_id for f in r.found] for r in blocks.collect() if r.found} == found
+    in_blocks = decontamination.contaminated_documents(texts, tests, block_chars=3000)
+    assert {r.doc_id: list(r.item_ids) for r in in_blocks.collect()} == found
+    for size in (3000, 10**6):
+        assert {r.doc_id for r in decontamination.without_items(texts, tests, block_chars=size).collect()} == {1, 2, 3, 5}
+
+
+def test_blocks_of_items_are_bounded_and_complete(spark):
+    tests = spark.createDataFrame([(i, f"item number {i} " + "word " * 20) for i in range(60)], "item_id int, text string")
+    blocks, contents = decontamination._item_blocks(tests, "item_id", "text", 2000)
+    sizes = [sum(len(text) for _, text in block) for block in contents]
+    assert blocks == len(sizes) > 3 and max(sizes) <= 2000 and sum(sizes) == sum(len(r.text) for r in tests.collect())
+
+
+def test_items_shorter_than_a_shingle_are_found_whole():
+    index = decontamination.ItemIndex([(1, "Who am I?"), (2, "one two three four"), (3, "of the"), (4, "a b c d e f")])
+    assert [hit["item_id"] for hit in index.search("he asked: who am I, one two three")] == [1]
+    assert [hit["item_id"] for hit in index.search("of the one, two; three four")] == [2]
+    assert index.search("who am") == index.search("a b c d") == []
 
 
 def test_sketches_miss_no_contained_item():
@@ -89,7 +105,24 @@ def test_language_of_held_out_texts(spark, sf001):
     right = docs.where(held_out).select(F.avg((language_id.predict(F.col("text"), model, spark)["lang"] == F.col("lang"))
                                               .cast("int"))).first()[0]
     assert right > 0.98
-    assert model.predict(None) == model.predict("12 !") == ("und", 0.0)
+    assert model.predict(None) == model.predict("12 !") == model.predict("\u00bd \u00b2 \u2167") == ("und", 0.0)
+
+
+def test_language_tables_equal_plain_counts(spark):
+    rows = [(1, "Ab ab ab cd", "x"), (2, "ab \u00e9f \u00e9f, 12", "y"), (3, None, "x"), (4, "zz zz", None)]
+    model = language_id.train(spark.createDataFrame(rows, "doc_id int, text string, lang string"))
+    log_share = lambda n, total: math.log((n + 0.5) / (total + language_id.MAX_ENTRIES))
+    assert model.languages == ["x", "y"] and set(model.words) == {"ab", "\u00e9f"}  # words seen once back off
+    assert model.words["ab"] == pytest.approx((log_share(3, 3), log_share(0, 2)))
+    grams = {lang: Counter(word[i:i + 2] for word in words for i in range(len(word) - 1)) for lang, words in
+             (("x", ["_ab_"] * 3 + ["_cd_"]), ("y", ["_ab_", "_\u00e9f_", "_\u00e9f_"]))}
+    for gram in set(grams["x"]) | set(grams["y"]):
+        assert model.grams[1][gram] == pytest.approx(tuple(log_share(grams[lang][gram], grams[lang].total()) for lang in "xy"))
+
+
+def test_language_sample_keeps_its_size_for_any_number_of_texts():
+    for total in (20_001, 10**7, 10**11, 10**15):
+        assert language_id.sample_threshold(20_000, total) / (1 << 63) * total == pytest.approx(20_000, rel=1e-3)
 
 
 def test_unseen_words_back_off_to_shorter_grams():
