@@ -46,7 +46,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, location: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark table."""
     items = spark.read.parquet(f"{location.rstrip('/')}/benchmark.parquet")
-    return docs.where(F.size(decontamination.contained_items(F.col("text"), items)) == 0)
+    return decontamination.without_items(docs, items)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
