@@ -151,28 +151,32 @@ def merge_short_pieces(pieces: list[bytes], pair_ranks: PairRanks) -> list[bytes
 @lru_cache(maxsize=4)
 def _encoder(ranks_path: str, pattern: str) -> ChunkEncoder:
     """One encoder per Python worker, kept across tasks."""
-    ranks, split, known = load_ranks(ranks_path), regex.compile(pattern), {}
+    ranks, split = load_ranks(ranks_path), regex.compile(pattern)
     pair_ranks = PairRanks(ranks)
 
-    def learn(pieces: set[str]) -> None:
-        short = []
+    def merged(pieces: list[str]) -> dict[str, bytes]:
+        """Token IDs of some pieces, the short ones side by side."""
+        known, short = {}, []
         for piece in pieces:
             data = piece.encode()
-            if data in ranks or len(data) > _FAN_OUT:
-                merged = merge_piece(data, ranks)
-                known[piece] = struct.pack(f"<{len(merged)}I", *merged)
+            if data in ranks:
+                known[piece] = struct.pack("<I", ranks[data])
+            elif len(data) > _FAN_OUT:
+                ids = merge_piece(data, ranks)
+                known[piece] = struct.pack(f"<{len(ids)}I", *ids)
             else:
                 short.append((piece, data))
         for start in range(0, len(short), _SIDE_BY_SIDE):
             names, datas = zip(*short[start:start + _SIDE_BY_SIDE])
             known.update(zip(names, merge_short_pieces(datas, pair_ranks)))
+        return known
 
     def encode_many(texts: list[str]) -> list[bytes]:
-        if len(known) > 400_000:
-            known.clear()
-        split_texts = [split.findall(text) for text in texts]
-        learn({piece for pieces in split_texts for piece in pieces if piece not in known})
-        return [b"".join(map(known.__getitem__, pieces)) for pieces in split_texts]
+        # Letters with at most one blank before them are one piece.
+        whole = {text for text in texts if text.removeprefix(" ").isalpha()}
+        split_texts = {text: split.findall(text) for text in set(texts).difference(whole)}
+        known = merged(list(whole.union(*split_texts.values())))
+        return [known[text] if text in whole else b"".join(map(known.__getitem__, split_texts[text])) for text in texts]
 
     return ChunkEncoder(encode_many)
 

@@ -1,10 +1,11 @@
-"""Encoding whole texts through a cache of their blank-separated chunks.
+"""Encoding whole texts through a cache of their chunks.
 
-Byte-level tokenizers split a text before they merge, and no split piece ever
-runs from a non-blank character into a blank one.  A text may therefore be cut
-before every single blank that stands between words, and each chunk encoded by
-itself: the concatenated IDs equal those of the whole text.  Natural text
-repeats its words, so nearly every chunk is a cache hit.
+Byte-level tokenizers split a text into pieces before they merge.  A run of white
+space is one piece, except that its last character stands apart if a word follows.
+A text may therefore be cut before a blank or newline that starts or ends such a run,
+and each chunk encoded by itself: the concatenated IDs equal those of the whole text.
+Natural text repeats its words, so most chunks are cache hits.  New ones mostly are a
+word and the signs behind it, which are two pieces of their own.
 """
 
 from __future__ import annotations
@@ -12,14 +13,31 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator
 
-# A blank followed by white space or by the end of the text: there the cut
-# before each blank is not safe, and only cuts after non-blank characters are made.
-_RUN_OF_BLANKS = re.compile(r" (?:\s|\Z)")
-_WORD_END = re.compile(r"(?<=\S)(?= )")
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# A blank or newline inside a run of white space: there a cut before each is not safe, and only runs are cut off.
+_INSIDE_RUN = re.compile(r"\s[ \n](?:\s|\Z)")
+_WORD_END = re.compile(r"(?<=\S)(?=[ \n])")
+_CLOSING = ".,;:!?)\"'*#$%&|"
 
 GROUP_CHARS = 4_000_000
 
 
+def _parts(chunk: str) -> tuple[str, ...]:
+    """A chunk, given without its leading blank, as strings to encode: words, signs, or the whole chunk if it is neither."""
+    if chunk.isalpha():
+        return (" " + chunk,)
+    core = chunk.rstrip(_CLOSING)
+    end = (chunk[len(core):],) if len(core) < len(chunk) else ()
+    if core.isalpha():
+        return " " + core, *end
+    if core.startswith("\n"):
+        return ("\n", core[1:], *end) if core[1:].isalpha() else (chunk,)
+    return (" " + chunk,)
+
+
 class ChunkEncoder:
     """Encode texts chunk by chunk with a bounded cache.
 
@@ -29,10 +47,11 @@ class ChunkEncoder:
     changes a result.
     """
 
-    def __init__(self, encode_many: Callable[[list[str]], list[bytes]], max_entries: int = 300_000):
+    def __init__(self, encode_many: Callable[[list[str]], list[bytes]], max_entries: int = 500_000):
         self._encode_many = encode_many
         self._max_entries = max_entries
-        self._after_blank: dict[str, bytes] = {}
+        # Without their leading blank; a chunk that starts with a newline had none.
+        self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
@@ -51,27 +70,49 @@ class ChunkEncoder:
         yield from self._encode_group(group)
 
     def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
-        heads, rests = [], []
-        for text in texts:
-            if _RUN_OF_BLANKS.search(text):
-                head, *rest = _WORD_END.split(text)
-                rest = [chunk[1:] for chunk in rest]
+        # A newline before each text makes its first chunk one like those at the start of a line.
+        lines = [("\n" + text).replace("\n", " \n")[1:] for text in texts]
+        usual = pa.array([None if text[:2].isspace() or _INSIDE_RUN.search(text) else line for text, line in zip(texts, lines)], pa.string())
+        chunks = pc.split_pattern(usual, " ")
+        words = chunks.flatten().dictionary_encode()
+        ids = pa.array(self._ids_of(words.dictionary.to_pylist()), pa.binary()).take(words.indices)
+        # The IDs of all chunks lie one after another, so those of a text are one slice.
+        _, offsets, data = ids.buffers()
+        ends = np.frombuffer(offsets, np.int32)[np.append(0, np.cumsum(pc.list_value_length(chunks).fill_null(0)))].tolist()
+        for text, line, start, end in zip(texts, usual, ends, ends[1:]):
+            if line.is_valid:
+                yield data[start + 4:end].to_pybytes()
             else:
-                head, *rest = text.split(" ")
-            heads.append(head)
-            rests.append(rest)
-        known = self._after_blank
-        if missing := {chunk for rest in rests for chunk in rest if chunk not in known}:
-            known = self._learn(missing, rests)
-        for head, rest in zip(self._encode_many(heads), rests):
-            yield head + b"".join(map(known.__getitem__, rest))
-
-    def _learn(self, missing: set[str], rests: list[list[str]]) -> dict[str, bytes]:
-        """Add missing chunks to the cache and return it."""
-        if len(self._after_blank) > self._max_entries:
-            self._older, self._after_blank, missing = self._after_blank, {}, set().union(*rests)
-        known, older = self._after_blank, self._older
-        new = [chunk for chunk in missing if chunk not in older]
-        known.update((chunk, older[chunk]) for chunk in missing if chunk in older)
-        known.update(zip(new, self._encode_many([f" {chunk}" for chunk in new])))
-        return known
+                yield self._encode_runs(text)
+
+    def _encode_runs(self, text: str) -> bytes:
+        """IDs of a text that is only cut where its runs of white space start."""
+        head, *rest = _WORD_END.split(text)
+        # A blank before a newline must not be taken for one before a word.
+        whole = [head, *{chunk for chunk in rest if chunk.startswith(" \n")}]
+        usual = list({chunk for chunk in rest if not chunk.startswith(" \n")})
+        ids = dict(zip(usual, self._ids_of([chunk.removeprefix(" ") for chunk in usual])))
+        first, *others = self._encode_many(whole)
+        ids.update(zip(whole[1:], others))
+        return first + b"".join(map(ids.__getitem__, rest))
+
+    def _ids_of(self, chunks: list[str]) -> list[bytes]:
+        """The IDs of each chunk, from the cache where it has them."""
+        if len(self._known) > self._max_entries:
+            self._older, self._known = self._known, {}
+        known, older = self._known, self._older
+        if missing := {chunk for chunk in chunks if chunk not in known}:
+            found = missing.intersection(older)
+            known.update(zip(found, map(older.__getitem__, found)))
+            self._learn(missing - found)
+        return list(map(known.__getitem__, chunks))
+
+    def _learn(self, chunks: set[str]) -> None:
+        """Encode new chunks and add them to the cache."""
+        known = self._known
+        split = [(chunk, _parts(chunk)) for chunk in chunks]
+        new = {part for _, parts in split for part in parts}
+        ids = {part: known[part[1:]] for part in new if part[0] == " " and part[1:] in known}
+        new = list(new.difference(ids))
+        ids.update(zip(new, self._encode_many(new)))
+        known.update((chunk, ids[parts[0]] if len(parts) == 1 else b"".join(map(ids.__getitem__, parts))) for chunk, parts in split)

@@ -17,7 +17,6 @@ first; rows that repeat an ID stay side by side, ordered by text.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,10 +30,6 @@ from pulselake.llm.id_blocks import pack, unpack
 from pulselake.llm.text_chunks import ChunkEncoder
 
 SEGMENT_IDS = 1 << 16
-CACHED_WORDS = 800_000
-
-_NEWLINE = re.compile(r"(?<=\S)\n(?=\S)")
-_CLOSING = ".,;:!?)\"'*#$%&"
 
 
 @lru_cache(maxsize=4)
@@ -50,32 +45,17 @@ def _encoder(tokenizer_path: str) -> ChunkEncoder:
         # The batch call leaves out character offsets, which nothing here reads.
         return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    newline, known = ids_of("\n")[0], {}
-
-    def parts_of(text: str) -> list[str]:
-        """Cut where tokens never merge: around a newline between words, and between letters and punctuation."""
-        parts = []
-        for line in _NEWLINE.split(text):
-            word = line.rstrip(_CLOSING)
-            parts += ("\n", word, line[len(word):]) if word.removeprefix(" ").isalpha() else ("\n", line)
-        return parts[1:]
+    newline = ids_of("\n")[0]
 
-    def learn(parts: set[str]) -> None:
-        """Encode new parts, words in one call with one to a line."""
-        words = [part for part in parts if (core := part.removeprefix(" ")).split() == [core]]
+    def encode_many(texts: list[str]) -> list[bytes]:
+        """Encode words in one call with one to a line, other texts by themselves."""
+        words = list({text for text in texts if text.removeprefix(" ").isalpha()})
         ids = ids_of("\n".join(words))
         cuts = np.flatnonzero(ids == newline).tolist()
-        known.update((word, ids[start:end].tobytes())
-                     for word, start, end in zip(words, [0, *(cut + 1 for cut in cuts)], [*cuts, len(ids)]))
-        known.update((part, ids_of(part).tobytes()) for part in parts.difference(words))
-
-    def encode_many(texts: list[str]) -> list[bytes]:
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        split = [parts_of(text) for text in texts]
-        if new := {part for parts in split for part in parts if part not in known}:
-            learn(new)
-        return [b"".join(map(known.__getitem__, parts)) for parts in split]
+        known = {word: ids[start:end].tobytes()
+                 for word, start, end in zip(words, [0, *(cut + 1 for cut in cuts)], [*cuts, len(ids)])}
+        known.update((text, ids_of(text).tobytes()) for text in set(texts).difference(known))
+        return list(map(known.__getitem__, texts))
 
     return ChunkEncoder(encode_many)
 
