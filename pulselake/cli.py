@@ -17,8 +17,9 @@ from pulselake.plans import approx, care, charts, clinical, episodes, models, pr
 from pulselake.session import build_session
 from pulselake.sources import ingest
 from pulselake.streaming import jobs as streams
+from pulselake.streaming import silence
 
-_MODULES = [clinical, telemetry, episodes, care, charts, privacy, quality, approx, models, roles, ingest, streams]
+_MODULES = [clinical, telemetry, episodes, care, charts, privacy, quality, approx, models, roles, ingest, streams, silence]
 
 
 def find_job(name: str):
