@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulselake.operators import similarity
 from pulselake.operators import telemetry as ops
 from pulselake.sources import tables
 
@@ -62,3 +63,7 @@ def patient_daily_sensor_pivot(spark: SparkSession, location: str, **params) ->
 
 def arrival_delay_stats(spark: SparkSession, location: str, **params) -> DataFrame:
     return ops.arrival_delay_stats(tables(spark, location).sensor_readings_ts, **params)
+
+
+def similar_patients(spark: SparkSession, location: str, **params) -> DataFrame:
+    return similarity.similar_patients(tables(spark, location).sensor_readings_ts, **params)
