@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulselake.operators import assignment
+from pulselake.operators import accounts, assignment
 from pulselake.operators import care as ops
 from pulselake.sources import tables
 
@@ -79,3 +79,7 @@ def alert_delivery_audit(spark: SparkSession, location: str, **params) -> DataFr
 def care_assignment_plan(spark: SparkSession, location: str) -> DataFrame:
     t = tables(spark, location)
     return assignment.care_assignment_plan(spark, t.user_caregiver_mapping, t.caregivers)
+
+
+def duplicate_patient_accounts(spark: SparkSession, location: str) -> DataFrame:
+    return accounts.duplicate_patient_accounts(tables(spark, location).users)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulselake.operators import similarity
+from pulselake.operators import levels, overlaps, similarity, survival
 from pulselake.operators import telemetry as ops
 from pulselake.sources import tables
 
@@ -67,3 +67,16 @@ def arrival_delay_stats(spark: SparkSession, location: str, **params) -> DataFra
 
 def similar_patients(spark: SparkSession, location: str, **params) -> DataFrame:
     return similarity.similar_patients(tables(spark, location).sensor_readings_ts, **params)
+
+
+def heart_rate_level_shifts(spark: SparkSession, location: str, **params) -> DataFrame:
+    return levels.heart_rate_level_shifts(tables(spark, location).sensor_readings_ts, **params)
+
+
+def concurrent_sensor_sessions(spark: SparkSession, location: str, **params) -> DataFrame:
+    return overlaps.concurrent_sensor_sessions(tables(spark, location).sensor_readings_ts, **params)
+
+
+def device_survival_curves(spark: SparkSession, location: str, **params) -> DataFrame:
+    t = tables(spark, location)
+    return survival.device_survival_curves(t.device_status_ts, t.health_monitor_device, **params)
