@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulselake.operators import accounts, assignment
 from pulselake.operators import care as ops
-from pulselake.sources import tables
+from pulselake.sources import tables, text_index
+from pulselake.sources.sinks import new_run_folder
 
 
 def patient_daily_vitals(spark: SparkSession, location: str, **params) -> DataFrame:
@@ -83,3 +84,13 @@ def care_assignment_plan(spark: SparkSession, location: str) -> DataFrame:
 
 def duplicate_patient_accounts(spark: SparkSession, location: str) -> DataFrame:
     return accounts.duplicate_patient_accounts(tables(spark, location).users)
+
+
+def clinical_text_search(spark: SparkSession, location: str,
+                         searches=("chronic kidney disease", "fall detected", "blood oxygen 85"), index: str | None = None) -> DataFrame:
+    """The best 20 histories and notifications for each search, from ``index`` or from a new one."""
+    if index is None:
+        t = tables(spark, location)
+        index = text_index.build_text_index(text_index.clinical_documents(t.users, t.notification),
+                                            new_run_folder(spark, "clinical_text_index"))
+    return text_index.search_text_index(spark, index, [searches] if isinstance(searches, str) else searches)

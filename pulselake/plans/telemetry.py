@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulselake.operators import levels, overlaps, similarity, survival
+from pulselake.operators import levels, overlaps, patterns, similarity, survival
 from pulselake.operators import telemetry as ops
 from pulselake.sources import tables
 
@@ -80,3 +80,7 @@ def concurrent_sensor_sessions(spark: SparkSession, location: str, **params) ->
 def device_survival_curves(spark: SparkSession, location: str, **params) -> DataFrame:
     t = tables(spark, location)
     return survival.device_survival_curves(t.device_status_ts, t.health_monitor_device, **params)
+
+
+def status_patterns_before_offline(spark: SparkSession, location: str, **params) -> DataFrame:
+    return patterns.status_patterns_before_offline(tables(spark, location).device_status_ts, **params)
