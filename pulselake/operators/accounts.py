@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from pulselake.session import checkpoint_dir
+
 PHONE_DIGITS = 10
 MAX_CHANCE_MATCHES = 1.0
 
@@ -54,12 +56,13 @@ def name_variants(names: pa.Array) -> pa.Array:
 
 def _accounts(users: DataFrame) -> DataFrame:
     """Comparable values of each account, with the number of accounts that share each of them (``n_<value>``)."""
+    checkpoint_dir(users.sparkSession)
     digits = F.regexp_replace("user_phone", "[^0-9]", "")
     accounts = users.where(F.col("user_id").isNotNull()).select(
         "user_id", plain_name("user_name").alias("name"),
         F.when(F.length(digits) > 0, F.right(digits, F.lit(PHONE_DIGITS))).alias("phone"),
         F.coalesce("user_age", F.lit(-1)).alias("age"), F.coalesce("doctor_id", F.lit("")).alias("doctor"),
-        F.xxhash64(F.lower(F.trim(F.coalesce("medical_history", F.lit(""))))).alias("history")).distinct()
+        F.xxhash64(F.lower(F.trim(F.coalesce("medical_history", F.lit(""))))).alias("history")).distinct().checkpoint()
     counted = accounts
     for value in ("name", "phone", "age", "doctor", "history"):
         sizes = accounts.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias(f"n_{value}"))

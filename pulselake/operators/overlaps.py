@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pulselake.functions import one_per_id, time_bucket
 from pulselake.operators.episodes import sessions
+from pulselake.session import checkpoint_dir
 
 # A longer pause ends a sensor's session.
 SESSION_GAP = timedelta(hours=1)
@@ -35,7 +36,9 @@ def concurrent_sensor_sessions(readings: DataFrame, unique: bool = False, gap: t
     docs = readings.where("patient_id IS NOT NULL AND sensor_id IS NOT NULL AND data_type IS NOT NULL AND reading_value IS NOT NULL")
     docs = one_per_id(docs.select("_id", "timestamp", "patient_id", "data_type", "sensor_id", "reading_value"), unique)
     tracks = docs.select("_id", "timestamp", F.struct("patient_id", "data_type", "sensor_id").alias("track"))
-    laid_out = sessions(tracks, "track", gap).select(
+    # Both sides of the join read the stored sessions instead of deriving them twice.
+    checkpoint_dir(readings.sparkSession)
+    laid_out = sessions(tracks, "track", gap).checkpoint().select(
         "track.*", F.col("session_start").alias("start"), F.col("session_end").alias("end"),
         F.explode(_hours("session_start", "session_end", width)).alias("hour"))
 

@@ -8,6 +8,7 @@ with the session pinned to UTC, which ``build_session`` does.
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -65,9 +66,23 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Where jobs that store results write when the caller names no folder.
 
-    ``spark.pulselake.output.dir`` if set, else the SQL warehouse folder.
+    ``spark.pulselake.output.dir`` if set, else the SQL warehouse folder.  A
+    cluster must name one of them: Spark's default warehouse lies in the working
+    folder of the driver, where executors would each write to their own disk.
     """
     root = spark.conf.get("spark.pulselake.output.dir", None)
     if root:
         return root.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if not runs_on_one_machine(spark.sparkContext.master) and is_default_warehouse(warehouse):
+        raise ValueError("set spark.pulselake.output.dir or spark.sql.warehouse.dir to shared storage: "
+                         f"{warehouse} is a folder of the driver's machine")
+    return warehouse
+
+
+def runs_on_one_machine(master: str) -> bool:
+    return master == "local" or master.startswith("local[")
+
+
+def is_default_warehouse(folder: str) -> bool:
+    return folder.removeprefix("file:").replace("//", "/") == os.path.join(os.getcwd(), "spark-warehouse")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pulselake import schemas
 from pulselake.operators import care, privacy
 from pulselake.plans.charts import dashboard_chart_data
-from pulselake.plans.privacy import erase_patient_data
+from pulselake.plans.privacy import erase_patient_data, research_extract
 from pulselake.sources.exports import import_document_exports
 from pulselake.sources.tables import table_path
 
@@ -114,3 +114,15 @@ def test_chart_points(spark, sf0001):
     assert all(r.x_time is not None and r.label is None and r.share is None for r in by_type["line"])
     assert all(r.x_time is None and r.series is None for r in by_type["bar"] + by_type["pie"])
     assert {r.series for r in rows if r.query_name == "daily_battery"} == {"D001"}
+
+
+def test_the_research_secret_stays_out_of_plans(spark, sf0001):
+    extract = research_extract(spark, sf0001, secret="made-up-secret-for-the-test")
+    plan = extract._jdf.queryExecution()
+    before = plan.toString()
+    assert extract.count() > 0 and extract.first()
+    assert "made-up-secret" not in before + plan.toString() + plan.optimizedPlan().toString()
+    again = research_extract(spark, sf0001, secret="made-up-secret-for-the-test")
+    other = research_extract(spark, sf0001, secret="another secret")
+    keys = lambda df: {r.person_key for r in df.select("person_key").distinct().collect()}
+    assert keys(extract) == keys(again) and not keys(extract) & keys(other)
