@@ -66,9 +66,10 @@ def load_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict[s
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schemas.ALL_TABLES[name].fields])
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, base: str | None = None) -> DataFrame | None:
+    """The table at ``path``, or None.  ``base`` is the table's root if ``path`` names some of its partitions."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.option("basePath", base).parquet(path) if base else spark.read.parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None

@@ -25,8 +25,9 @@ def current_versions(spark: SparkSession, path: str) -> dict[int, str]:
 
 
 def rows_in_force(spark: SparkSession, path: str, versions: dict[int, str]) -> DataFrame | None:
-    """The rows in force; Spark lists only the partitions named by ``versions``."""
-    rows = read_if_exists(spark, f"{path}/rows") if versions else None
+    """The rows in force; folders of versions that no bucket uses any more are not opened."""
+    used = ",".join(sorted(set(versions.values())))
+    rows = read_if_exists(spark, f"{path}/rows/version={{{used}}}", f"{path}/rows") if versions else None
     if rows is None:
         return None
     in_force = [f"{bucket}/{version}" for bucket, version in versions.items()]

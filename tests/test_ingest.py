@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from pulselake.sources import versioned
 from pulselake.sources import ingest, versioned
 
 from oracle import assert_same_rows
@@ -223,3 +224,18 @@ def test_time_window_prunes_day_partitions_of_ingested_tables(spark, sf0001, scr
     plan = window._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(reading_date" in plan and "reading_date" in plan.split("PartitionFilters")[1][:200]
     assert window.count() == stored.where(F.col("timestamp") >= F.lit(start)).count()
+
+
+def test_only_versions_in_force_are_opened(spark, tmp_path):
+    path = str(tmp_path / "table")
+    rows = lambda value, *buckets: spark.createDataFrame([(value, b) for b in buckets], "value string, bucket int")
+    versions = versioned.replace_buckets(spark, rows("first", 1, 2), path, [1, 2], {})
+    for value in ("second", "third"):
+        versions = versioned.replace_buckets(spark, rows(value, 2, 3), path, [2, 3], versions)
+    current = versioned.rows_in_force(spark, path, versioned.current_versions(spark, path))
+    assert sorted((r.bucket, r.value) for r in current.collect()) == [(1, "first"), (2, "third"), (3, "third")]
+    assert not any(f"version=0{'0' * 10}2-" in file for file in current.inputFiles())
+    # A bucket may be left without rows.
+    versions = versioned.replace_buckets(spark, rows("none", 9).limit(0), path, [1, 2, 3], versions)
+    left = versioned.rows_in_force(spark, path, versions)
+    assert left is None or left.isEmpty()
