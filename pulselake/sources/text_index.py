@@ -73,7 +73,9 @@ def search_text_index(spark: SparkSession, path: str, searches: Iterable[str], r
     occurrences = F.col("occurrences")
     length = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * F.col("length") / (size.mean_length or math.inf))
     score = F.sum(rarity * (SATURATION + 1) * occurrences / (occurrences + length))
-    scores = (entries.join(wanted.join(holding, "word"), "word").groupBy("search", "source", "doc_id")
+    # As small as the searches themselves; without it all entries of a frequent word would meet in one task.
+    rarities = F.broadcast(wanted.join(holding, "word"))
+    scores = (entries.join(rarities, "word").groupBy("search", "source", "doc_id")
               .agg(F.round(score, 6).alias("score")))
     rank = F.row_number().over(Window.partitionBy("search").orderBy(F.desc("score"), "source", "doc_id"))
     return scores.withColumn("rank", rank).where(F.col("rank") <= results).select("search", "rank", "source", "doc_id", "score")
