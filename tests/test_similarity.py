@@ -57,3 +57,10 @@ def test_cells_find_nearly_all_neighbours(spark, monkeypatch):
         tenth = _nearest(courses, patient, 10)[-1]
         near += sum(r.distance <= tenth + 1e-9 for r in found[patient])
     assert near >= 0.95 * 10 * len(checked)
+
+
+def test_a_search_reports_nobody_beyond_its_reach(spark):
+    members = spark.createDataFrame([(0, f"M{i}", [float(i)]) for i in range(6)], "cell int, patient_id string, course array<double>")
+    searcher = spark.createDataFrame([(0, "S", [2.0], 1.0)], "cell int, patient_id string, course array<double>, reach double")
+    hits = similarity._hits(searcher, similarity._blocks(members, "patient_id", "course"), 10).collect()
+    assert sorted((r.neighbour_id, r.distance) for r in hits) == [("M1", 1.0), ("M2", 0.0), ("M3", 1.0)]
