@@ -20,6 +20,7 @@ from __future__ import annotations
 import base64
 import struct
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pulselake.llm.text_chunks import ChunkEncoder
+from pulselake.llm.text_chunks import ChunkEncoder, joined
 
 # The split pattern that belongs to the rank files: contractions, letters,
 # numbers and other signs, each with at most one leading blank, then white space.
@@ -154,29 +155,28 @@ def _encoder(ranks_path: str, pattern: str) -> ChunkEncoder:
     ranks, split = load_ranks(ranks_path), regex.compile(pattern)
     pair_ranks = PairRanks(ranks)
 
-    def merged(pieces: list[str]) -> dict[str, bytes]:
+    def merged(pieces: list[str]) -> list[bytes]:
         """Token IDs of some pieces, the short ones side by side."""
-        known, short = {}, []
-        for piece in pieces:
-            data = piece.encode()
+        ids, short = [b""] * len(pieces), []
+        for at, data in enumerate(map(str.encode, pieces)):
             if data in ranks:
-                known[piece] = struct.pack("<I", ranks[data])
+                ids[at] = struct.pack("<I", ranks[data])
             elif len(data) > _FAN_OUT:
-                ids = merge_piece(data, ranks)
-                known[piece] = struct.pack(f"<{len(ids)}I", *ids)
+                tokens = merge_piece(data, ranks)
+                ids[at] = struct.pack(f"<{len(tokens)}I", *tokens)
             else:
-                short.append((piece, data))
+                short.append((at, data))
         for start in range(0, len(short), _SIDE_BY_SIDE):
-            names, datas = zip(*short[start:start + _SIDE_BY_SIDE])
-            known.update(zip(names, merge_short_pieces(datas, pair_ranks)))
-        return known
+            places, datas = zip(*short[start:start + _SIDE_BY_SIDE])
+            for at, tokens in zip(places, merge_short_pieces(datas, pair_ranks)):
+                ids[at] = tokens
+        return ids
 
     def encode_many(texts: list[str]) -> list[bytes]:
-        # Letters with at most one blank before them are one piece.
-        whole = {text for text in texts if text.removeprefix(" ").isalpha()}
-        split_texts = {text: split.findall(text) for text in set(texts).difference(whole)}
-        known = merged(list(whole.union(*split_texts.values())))
-        return [known[text] if text in whole else b"".join(map(known.__getitem__, split_texts[text])) for text in texts]
+        split_texts = list(map(split.findall, texts))
+        pieces = pa.array(chain.from_iterable(split_texts), pa.string()).dictionary_encode()
+        ids = pa.array(merged(pieces.dictionary.to_pylist()), pa.binary())
+        return list(joined(ids.take(pieces.indices), map(len, split_texts)))
 
     return ChunkEncoder(encode_many)
 

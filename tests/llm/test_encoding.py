@@ -3,14 +3,17 @@
 import os
 import random
 import struct
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pulselake.llm import byte_bpe, token_store, wordpiece_counts
 from pulselake.llm.id_blocks import pack, unpack
+from pulselake.llm.text_chunks import ChunkEncoder
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 ODD_TEXTS = [None, "", " ", "a\n  b", "\n \nb", "a ", "it's 's\t\tx 12 3", "x" * 5000, "日本語 テスト", "\xa0 b", "a.\x1c.b",
@@ -72,6 +75,25 @@ def test_bpe_equals_the_library_and_decodes_to_the_text(docs):
         assert bytes(row.back).decode() == (row.text or "")
 
 
+def test_remembered_words_take_little_memory_and_forgetting_them_changes_nothing():
+    def characters(texts):
+        return [np.array(list(map(ord, text)), "<u4").tobytes() for text in texts]
+
+    encoder, words = ChunkEncoder(characters), [f"word{i}" for i in range(400_000)]
+    texts = [" ".join(words[i:i + 1000]) for i in range(0, len(words), 1000)]
+    tracemalloc.start()
+    try:
+        before = pa.total_allocated_bytes()
+        for text, ids in zip(texts, encoder.encode(texts), strict=True):
+            assert ids == text.encode("utf-32-le")
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    assert held < 40_000_000
+    forgetful = ChunkEncoder(characters, cache_bytes=1000)
+    assert list(forgetful.encode(texts[:3])) == list(forgetful.encode(texts[:3])) == characters(texts[:3])
+
+
 def test_pieces_merged_side_by_side_equal_single_merges():
     ranks, rng = byte_bpe.load_ranks(f"{FOLDER}/byte_bpe_multi_50k.tiktoken"), random.Random(3)
     pieces = [bytes(rng.choice(b" aeinrst\xc3\xa9") for _ in range(length)) for length in range(1, 33) for _ in range(40)]
