@@ -41,21 +41,10 @@ def _encoder(tokenizer_path: str) -> ChunkEncoder:
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.encode_special_tokens = True  # a text that spells a special token is ordinary text
 
-    def ids_of(text: str) -> np.ndarray:
-        # The batch call leaves out character offsets, which nothing here reads.
-        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    newline = ids_of("\n")[0]
-
     def encode_many(texts: list[str]) -> list[bytes]:
-        """Encode words in one call with one to a line, other texts by themselves."""
-        words = list({text for text in texts if text.removeprefix(" ").isalpha()})
-        ids = ids_of("\n".join(words))
-        cuts = np.flatnonzero(ids == newline).tolist()
-        known = {word: ids[start:end].tobytes()
-                 for word, start, end in zip(words, [0, *(cut + 1 for cut in cuts)], [*cuts, len(ids)])}
-        known.update((text, ids_of(text).tobytes()) for text in set(texts).difference(known))
-        return list(map(known.__getitem__, texts))
+        # The batch call leaves out character offsets, which nothing here reads.
+        encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(each.ids, "<u4").tobytes() for each in encoded]
 
     return ChunkEncoder(encode_many)
 
